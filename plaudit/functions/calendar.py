@@ -6,7 +6,8 @@ wall-clock time of the configured zone, then truncated.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,25 @@ def ts_literal(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def local_date(moment: datetime, zone: str = "UTC") -> date:
+    """Calendar date of an aware datetime in ``zone``."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return moment.astimezone(ZoneInfo(zone)).date()
+
+
+def previous_monday(moment: datetime, zone: str = "UTC") -> date:
+    """The Monday seven days before the Monday on or before the date of ``moment``."""
+    day = local_date(moment, zone)
+    return day - timedelta(days=day.weekday() + 7)
+
+
+def previous_month(moment: datetime, zone: str = "UTC") -> tuple[int, int]:
+    """(year, month) of the calendar month before the month of ``moment``."""
+    day = local_date(moment, zone)
+    return (day.year - 1, 12) if day.month == 1 else (day.year, day.month - 1)
+
+
 def wall_clock(ts: Column, zone: str = "UTC") -> Column:
     """The local date-time of ``ts`` in ``zone``, as a timestamp without time zone."""
     return F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz"))

@@ -149,26 +149,27 @@ def milestone_catch_up(
     per_user = per_level.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("level", "cands"))).alias("lv")
     ).join(behind, "user_id")
+    after_prev = "filter(x.cands, c -> acc.pseq IS NULL OR struct(c.ts, c.seq) > struct(acc.pts, acc.pseq))"
     chain = F.expr(
-        """
+        f"""
         aggregate(
-          filter(transform(_unsent, u -> coalesce(filter(lv, x -> x.level = u)[0],
-                                                  named_struct('level', u, 'cands', cast(array() as array<struct<ts:timestamp,seq:bigint,count:bigint>>)))),
-                 x -> true),
+          transform(_unsent, u -> coalesce(
+            get(filter(lv, x -> x.level = u), 0),
+            named_struct('level', u, 'cands', cast(array() as array<struct<ts:timestamp,seq:bigint,count:bigint>>)))),
           named_struct('pts', cast(null as timestamp), 'pseq', cast(null as bigint), 'done', false,
                        'out', cast(array() as array<struct<level:int,ts:timestamp,seq:bigint,count:bigint>>)),
           (acc, x) -> IF(acc.done, acc,
-            IF(size(filter(x.cands, c -> acc.pseq IS NULL OR struct(c.ts, c.seq) > struct(acc.pts, acc.pseq))) = 0,
+            IF(size({after_prev}) = 0,
                named_struct('pts', acc.pts, 'pseq', acc.pseq, 'done', true, 'out', acc.out),
                named_struct(
-                 'pts', filter(x.cands, c -> acc.pseq IS NULL OR struct(c.ts, c.seq) > struct(acc.pts, acc.pseq))[0].ts,
-                 'pseq', filter(x.cands, c -> acc.pseq IS NULL OR struct(c.ts, c.seq) > struct(acc.pts, acc.pseq))[0].seq,
+                 'pts', get({after_prev}, 0).ts,
+                 'pseq', get({after_prev}, 0).seq,
                  'done', false,
                  'out', concat(acc.out, array(named_struct(
                     'level', x.level,
-                    'ts', filter(x.cands, c -> acc.pseq IS NULL OR struct(c.ts, c.seq) > struct(acc.pts, acc.pseq))[0].ts,
-                    'seq', filter(x.cands, c -> acc.pseq IS NULL OR struct(c.ts, c.seq) > struct(acc.pts, acc.pseq))[0].seq,
-                    'count', filter(x.cands, c -> acc.pseq IS NULL OR struct(c.ts, c.seq) > struct(acc.pts, acc.pseq))[0].count)))))),
+                    'ts', get({after_prev}, 0).ts,
+                    'seq', get({after_prev}, 0).seq,
+                    'count', get({after_prev}, 0).count)))))),
           acc -> acc.out)
         """
     )
