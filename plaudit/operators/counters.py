@@ -34,10 +34,15 @@ def _with_slices(events: DataFrame, keys: list[str], config: RecognitionConfig)
         Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
         .rowsBetween(_UNBOUNDED, Window.currentRow)
     )
+    before = (
+        Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
+        .rowsBetween(_UNBOUNDED, -1)
+    )
     return (
         events.withColumn("_slice", calendar.time_slice(F.col("ts"), config.slice_seconds))
         .withColumn("_ls", F.sum("delta").over(local))
         .withColumn("_lm", F.min("_ls").over(local))
+        .withColumn("_lmp", F.min("_ls").over(before))
     )
 
 
@@ -66,7 +71,8 @@ def floored_history(
     start: DataFrame | None = None,
     config: RecognitionConfig = DEFAULT,
 ) -> DataFrame:
-    """Every event with ``running_count``, the floored count of its key right after it.
+    """Every event with ``running_count``, the floored count of its key right after it, and
+    ``prev_count``, the count right before it.
 
     ``events`` needs the key columns, ``ts``, ``seq`` and ``delta``. ``start`` optionally holds
     the key columns and ``start_count`` (null is 0) to continue a stored count.
@@ -81,8 +87,11 @@ def floored_history(
     total = F.col("_pb") + F.col("_ls")
     low = F.least(F.col("_mb"), F.col("_pb") + F.col("_lm"))
     start_count = F.coalesce(F.col("start_count"), F.lit(0))
-    return joined.withColumn("running_count", _floored(total, low, start_count)).drop(
-        "_slice", "_ls", "_lm", "_pb", "_mb", "start_count"
+    low_before = F.least(F.col("_mb"), F.col("_pb") + F.col("_lmp"))
+    return (
+        joined.withColumn("running_count", _floored(total, low, start_count))
+        .withColumn("prev_count", _floored(total - F.col("delta"), low_before, start_count))
+        .drop("_slice", "_ls", "_lm", "_lmp", "_pb", "_mb", "start_count")
     )
 
 
@@ -186,3 +195,9 @@ def user_count_history(ledger_rows: DataFrame, config: RecognitionConfig = DEFAU
     return floored_history(ledger_rows, ["user_id"], config=config).select(
         "seq", "ts", "user_id", "delta", "source", "running_count"
     )
+
+
+def user_period_history(ledger_rows: DataFrame, grain: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
+    """Every ledger row with the floored count of its (user, period) before and after it."""
+    rows, keys = _with_period(ledger_rows.select("seq", "ts", "user_id", "delta"), grain, config)
+    return floored_history(rows, keys, config=config)

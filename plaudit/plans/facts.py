@@ -179,3 +179,13 @@ def message_stats(
         F.coalesce(F.col("thresholds_sent"), F.array().cast("array<int>")).alias("thresholds_sent"),
         "created_at",
     )
+
+
+def user_stats_table(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
+    """The per-user state table: all-time count, streaks, last credit date, milestones sent."""
+    r = _r(spark, folder, config)
+    sent = r.milestone_crossings.groupBy("user_id").agg(F.array_sort(F.collect_list("level")).alias("_sent"))
+    return r.all_time_counts.join(r.streaks, "user_id", "left").join(sent, "user_id", "left").select(
+        "user_id", "all_time_count", "current_streak", "longest_streak", "last_reaction_date",
+        F.coalesce(F.col("_sent"), F.array().cast("array<int>")).alias("milestones_sent"),
+    )
