@@ -30,7 +30,8 @@ def asof_lookup(
 
     ``facts`` needs the key columns, ``ts``, ``seq`` and ``values``; ``probes`` needs the key
     columns, ``ts`` and ``seq`` and keeps all its other columns. A probe with no earlier fact
-    gets nulls.
+    gets nulls. Keep probes narrow and join wide payloads back afterwards: each lookup reads
+    its probes twice, so feeding one lookup's output into the next grows the plan quickly.
     """
     payload = [c for c in probes.columns if c not in (*keys, "ts", "seq")]
     slice_of = calendar.time_slice(F.col("ts"), config.slice_seconds)
@@ -48,23 +49,15 @@ def asof_lookup(
         Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried_local = both.withColumn("_lv", F.last("_v", ignorenulls=True).over(local))
+    found = both.withColumn("_lv", F.last("_v", ignorenulls=True).over(local)).filter(F.col("_probe"))
 
-    fact_slices = carried_local.filter(~F.col("_probe")).groupBy(*keys, "_slice").agg(
-        F.max_by("_v", F.struct("ts", "seq")).alias("_sv")
+    # One row per (key, slice) holding facts or probes: the slice's last fact, if any.
+    slices = both.groupBy(*keys, "_slice").agg(
+        F.max_by("_v", F.when(~F.col("_probe"), F.struct("ts", "seq"))).alias("_sv")
     )
-    found = carried_local.filter(F.col("_probe"))
-    with_local = found.filter(F.col("_lv").isNotNull())
-    without_local = found.filter(F.col("_lv").isNull()).drop("_lv")
-    probe_slices = without_local.select(*keys, "_slice", F.lit(None).cast(fact_slices.schema["_sv"].dataType).alias("_sv"))
-    slices = fact_slices.unionByName(probe_slices).groupBy(*keys, "_slice").agg(
-        F.first("_sv", ignorenulls=True).alias("_sv")
-    )
-    # The last fact of any earlier slice of the key; these are few rows per key.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.withColumn("_lv", F.last("_sv", ignorenulls=True).over(earlier)).select(
-        *keys, "_slice", "_lv"
+    carried = slices.select(*keys, "_slice", F.last("_sv", ignorenulls=True).over(earlier).alias("_cv"))
+    resolved = found.join(carried, [*keys, "_slice"], "left").withColumn(
+        "_lv", F.coalesce(F.col("_lv"), F.col("_cv"))
     )
-    resolved = without_local.join(carried, [*keys, "_slice"], "left")
-    out = with_local.unionByName(resolved.select(*with_local.columns))
-    return out.select(*keys, "ts", "seq", *payload, *[F.col("_lv")[v].alias(v) for v in values])
+    return resolved.select(*keys, "ts", "seq", *payload, *[F.col("_lv")[v].alias(v) for v in values])

@@ -45,39 +45,46 @@ def level_counts(month_history: DataFrame, config: RecognitionConfig) -> DataFra
 
 
 def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
-    """For probes (seq, ts, user_id, plus payload): all-time count, streaks, this month's count
-    and rank, all as of the probe."""
+    """For probes (seq unique, ts, user_id, plus payload): all-time count, streaks, this month's
+    count and rank, all as of the probe. Each lookup runs on the narrow probes and the results
+    join back by ``seq``."""
     cfg = r.config
     day = calendar.day_of(F.col("ts"), cfg.zone)
-    probes = probes.withColumn("year", F.year(day)).withColumn("month", F.month(day))
+    base = probes.select("seq", "ts", "user_id").withColumn("year", F.year(day)).withColumn("month", F.month(day))
+    narrow = base.select("user_id", "ts", "seq")
     totals = asof_lookup(
         r.user_history.select("user_id", "ts", "seq", F.col("running_count").alias("all_time_count")),
-        probes, ["user_id"], ["all_time_count"], cfg,
-    )
+        narrow, ["user_id"], ["all_time_count"], cfg,
+    ).select("seq", "all_time_count")
     streak = asof_lookup(
-        streaks.streak_history(r.ledger, cfg), totals, ["user_id"], ["current_streak", "longest_streak"], cfg
-    )
+        streaks.streak_history(r.ledger, cfg), narrow, ["user_id"], ["current_streak", "longest_streak"], cfg
+    ).select("seq", "current_streak", "longest_streak")
     month_hist = _monthly_history(r)
     monthly = asof_lookup(
         month_hist.select("user_id", "year", "month", "ts", "seq", F.col("running_count").alias("monthly_count")),
-        streak, ["user_id", "year", "month"], ["monthly_count"], cfg,
+        base.select("user_id", "year", "month", "ts", "seq"), ["user_id", "year", "month"], ["monthly_count"], cfg,
     )
     zero = F.lit(0).cast("long")
-    filled = monthly.select(
-        *[c for c in monthly.columns if c not in ("all_time_count", "current_streak", "longest_streak", "monthly_count")],
-        F.coalesce("all_time_count", zero).alias("all_time_count"),
+    monthly = monthly.select("year", "month", "ts", "seq", F.coalesce("monthly_count", zero).alias("monthly_count"))
+    above = asof_lookup(
+        level_counts(month_hist, cfg),
+        monthly.select("year", "month", F.col("monthly_count").alias("level"), "ts", "seq"),
+        ["year", "month", "level"], ["above"], cfg,
+    ).select("seq", "above")
+    out = (
+        probes.join(totals, "seq", "left").join(streak, "seq", "left")
+        .join(monthly.select("seq", "monthly_count"), "seq", "left").join(above, "seq", "left")
+    )
+    count = F.coalesce("all_time_count", zero)
+    return out.select(
+        *probes.columns,
+        count.alias("all_time_count"),
         F.coalesce("current_streak", zero).alias("current_streak"),
         F.coalesce("longest_streak", zero).alias("longest_streak"),
         F.coalesce("monthly_count", zero).alias("monthly_count"),
+        F.when(F.col("monthly_count") > 0, (F.lit(1) + F.coalesce(F.col("above"), zero)).cast("long")).alias("monthly_rank"),
+        labels.title_of(count, cfg).alias("title"),
     )
-    ranked_probes = filled.withColumn("level", F.col("monthly_count"))
-    above = asof_lookup(
-        level_counts(month_hist, cfg), ranked_probes, ["year", "month", "level"], ["above"], cfg
-    )
-    return above.withColumn(
-        "monthly_rank",
-        F.when(F.col("monthly_count") > 0, (F.lit(1) + F.coalesce(F.col("above"), zero)).cast("long")),
-    ).withColumn("title", labels.title_of(F.col("all_time_count"), cfg)).drop("above", "level")
 
 
 def user_summary_at_request(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
@@ -110,9 +117,10 @@ def user_home_at_open(spark: SparkSession, folder: str, config: RecognitionConfi
         read_log(spark, folder, "home_opens").select("seq", "ts", "user_id", "tab"), F.col("tab") == "home"
     ).select("seq", "ts", "user_id")
     stats = stats_at(r, opens)
-    with_recent = asof_lookup(
-        recent_kudos_history(r.kudos, config.recent_kudos_size), stats, ["user_id"], ["recent"], config
-    )
+    recent_at = asof_lookup(
+        recent_kudos_history(r.kudos, config.recent_kudos_size), opens, ["user_id"], ["recent"], config
+    ).select("seq", "recent")
+    with_recent = stats.join(recent_at, "seq", "left")
     empty = F.array().cast("array<struct<sender_id:string,note:string,created_at:timestamp>>")
     recent = F.transform("recent", lambda x: F.struct(
         x["sender_id"].alias("sender_id"), x["note"].alias("note"), x["ts"].alias("created_at")
@@ -255,14 +263,19 @@ def weekly_digest_backfill(spark: SparkSession, folder: str, config: Recognition
         "as_of", "user_id", "week_start", "weekly_count", "weekly_rank",
         F.col("as_of").alias("ts"), F.lit(_LAST).cast("long").alias("seq"),
     )
-    gated = asof_lookup(r.settings_history, rows, ["user_id"], ["dm_enabled"], config).filter(
-        F.coalesce(F.col("dm_enabled"), F.lit(True))
-    ).drop("dm_enabled")
+    narrow = rows.select("user_id", "ts", "seq")
+    gate = asof_lookup(r.settings_history, narrow, ["user_id"], ["dm_enabled"], config).select("user_id", "ts", "dm_enabled")
     totals = asof_lookup(
         r.user_history.select("user_id", "ts", "seq", F.col("running_count").alias("all_time_count")),
-        gated, ["user_id"], ["all_time_count"], config,
+        narrow, ["user_id"], ["all_time_count"], config,
+    ).select("user_id", "ts", "all_time_count")
+    streak_at = asof_lookup(
+        streaks.streak_history(r.ledger, config), narrow, ["user_id"], ["current_streak"], config
+    ).select("user_id", "ts", "current_streak")
+    streak = (
+        rows.join(gate, ["user_id", "ts"], "left").filter(F.coalesce(F.col("dm_enabled"), F.lit(True)))
+        .join(totals, ["user_id", "ts"], "left").join(streak_at, ["user_id", "ts"], "left")
     )
-    streak = asof_lookup(streaks.streak_history(r.ledger, config), totals, ["user_id"], ["current_streak"], config)
     zero = F.lit(0).cast("long")
     count = F.coalesce(F.col("all_time_count"), zero)
     return streak.select(
