@@ -15,15 +15,22 @@ from plaudit.functions import calendar, text
 from plaudit.sources.logs import distinct_events
 
 
-def tracked_reactions(reactions: DataFrame, config: RecognitionConfig = DEFAULT) -> DataFrame:
+def _rows(df: DataFrame, condition, distinct: bool) -> DataFrame:
+    """Rows passing ``condition``; in batch one per seq. Streams skip the global de-duplication:
+    their per-key state drops copies by seq instead of keeping every seq ever seen."""
+    return distinct_events(df, condition) if distinct else df.filter(condition)
+
+
+def tracked_reactions(reactions: DataFrame, config: RecognitionConfig = DEFAULT, distinct: bool = True) -> DataFrame:
     """Reactions with a tracked emoji on a message, one row per seq, keyed by message id."""
     item = F.col("item")
-    rows = distinct_events(
+    rows = _rows(
         reactions.select("seq", "ts", "type", "reaction", "user_id", "item_user", "item"),
         F.col("reaction").isin(*config.tracked_reactions)
         & (item["type"] == "message")
         & item["channel"].isNotNull()
         & item["ts"].isNotNull(),
+        distinct,
     )
     return rows.select(
         "seq", "ts", "type", "reaction",
@@ -56,14 +63,15 @@ def accepted_removals(tracked: DataFrame) -> DataFrame:
     )
 
 
-def kudos(commands: DataFrame) -> DataFrame:
+def kudos(commands: DataFrame, distinct: bool = True) -> DataFrame:
     """Accepted '/appreciate' commands as kudos facts from sender to recipient.
 
     Malformed text and kudos to oneself are rejected; a missing note is ''.
     """
-    rows = distinct_events(
+    rows = _rows(
         commands.select("seq", "ts", "command", "user_id", "channel_id", "text"),
         F.col("command") == "/appreciate",
+        distinct,
     )
     parts = text.kudos_parts(F.col("text"))
     return rows.select(
@@ -75,11 +83,12 @@ def kudos(commands: DataFrame) -> DataFrame:
     ).filter(F.col("recipient_id").isNotNull() & (F.col("recipient_id") != F.col("sender_id")))
 
 
-def settings_actions(commands: DataFrame) -> DataFrame:
+def settings_actions(commands: DataFrame, distinct: bool = True) -> DataFrame:
     """Each '/appreciate-settings' command as 'on', 'off' or 'toggle' (anything else)."""
-    rows = distinct_events(
+    rows = _rows(
         commands.select("seq", "ts", "command", "user_id", "text"),
         F.col("command") == "/appreciate-settings",
+        distinct,
     )
     arg = text.command_arg(F.col("text"))
     action = F.when(arg == "on", "on").when(arg == "off", "off").otherwise("toggle")
