@@ -113,6 +113,7 @@ USER_STATE = T.StructType([
     T.StructField("sent", T.LongType()),
     T.StructField("credited", T.BooleanType()),
     T.StructField("last_seq", T.LongType()),
+    T.StructField("last_kudos_seq", T.LongType()),
     T.StructField("last_ts", T.TimestampType()),
     T.StructField("eff_day", T.DateType()),
     T.StructField("day_count", T.LongType()),
@@ -150,10 +151,10 @@ def user_updates(config: RecognitionConfig = DEFAULT):
     def step(key, pdfs, state):
         user = key[0]
         if state.exists:
-            (count, current, longest, last_day, sent, credited, last_seq, last_ts, eff_day,
+            (count, current, longest, last_day, sent, credited, last_seq, last_kseq, last_ts, eff_day,
              day_c, day_cr, week_c, week_cr, month_c, month_cr) = state.get
         else:
-            count, current, longest, last_day, sent, credited, last_seq, last_ts = 0, 0, 0, None, 0, False, -1, None
+            count, current, longest, last_day, sent, credited, last_seq, last_kseq, last_ts = 0, 0, 0, None, 0, False, -1, -1, None
             eff_day, day_c, day_cr, week_c, week_cr, month_c, month_cr = None, 0, False, 0, False, 0, False
         out = []
         periods = {}
@@ -163,9 +164,15 @@ def user_updates(config: RecognitionConfig = DEFAULT):
                 periods[(grain, start)] = c
 
         for row in _ordered(pdfs).itertuples(index=False):
-            if row.seq <= last_seq:
-                continue
-            last_seq = row.seq
+            # Each log arrives in its own seq order, so copies are detected per log.
+            if row.source == "kudos":
+                if row.seq <= last_kseq:
+                    continue
+                last_kseq = row.seq
+            else:
+                if row.seq <= last_seq:
+                    continue
+                last_seq = row.seq
             ts = row.ts if last_ts is None or row.ts > last_ts else last_ts
             last_ts = ts
             day = row.day if eff_day is None or row.day > eff_day else eff_day
@@ -201,13 +208,14 @@ def user_updates(config: RecognitionConfig = DEFAULT):
             close("day", eff_day, day_c, day_cr)
             close("week", _week(eff_day), week_c, week_cr)
             close("month", eff_day.replace(day=1), month_c, month_cr)
-        state.update((count, current, longest, last_day, sent, credited, last_seq, last_ts, eff_day,
+        state.update((count, current, longest, last_day, sent, credited, last_seq, last_kseq, last_ts, eff_day,
                       day_c, day_cr, week_c, week_cr, month_c, month_cr))
+        applied = max(last_seq, last_kseq)
         for (grain, start), c in periods.items():
-            out.append(("period", user, c, None, None, None, None, grain, start, None, last_seq, last_ts, None))
+            out.append(("period", user, c, None, None, None, None, grain, start, None, applied, last_ts, None))
         if credited:
             out.append(("state", user, count, current, longest, last_day, _levels(sent, levels),
-                        None, None, None, last_seq, last_ts, None))
+                        None, None, None, applied, last_ts, None))
         if out:
             yield pd.DataFrame(out, columns=USER_OUTPUT.fieldNames())
 
