@@ -125,7 +125,7 @@ class Recognition:
 
     @cached_property
     def settings_history(self) -> DataFrame:
-        return settings.settings_history(self.settings_actions)
+        return settings.settings_history(self.settings_actions, config=self.config)
 
     @cached_property
     def current_settings(self) -> DataFrame:

@@ -100,13 +100,29 @@ def user_summary_at_request(spark: SparkSession, folder: str, config: Recognitio
     )
 
 
-def recent_kudos_history(kudos: DataFrame, k: int) -> DataFrame:
-    """After each kudos, the recipient's k newest kudos so far, newest first."""
-    w = Window.partitionBy("recipient_id").orderBy("ts", "seq").rowsBetween(-(k - 1), Window.currentRow)
+def recent_kudos_history(kudos: DataFrame, k: int, config: RecognitionConfig = DEFAULT) -> DataFrame:
+    """After each kudos, the recipient's k newest kudos so far, newest first.
+
+    Sliced like the counters: each slice keeps its own last k kudos, and the last k before a
+    slice come from at most the k previous slices that hold kudos, so no task sees all kudos of
+    one recipient."""
     item = F.struct("ts", "seq", "sender_id", "note")
-    return kudos.select(
-        F.col("recipient_id").alias("user_id"), "ts", "seq",
-        F.reverse(F.collect_list(item).over(w)).alias("recent"),
+    rows = kudos.select(
+        F.col("recipient_id").alias("user_id"), "ts", "seq", item.alias("_item"),
+        calendar.time_slice(F.col("ts"), config.slice_seconds).alias("_slice"),
+    )
+    local = Window.partitionBy("user_id", "_slice").orderBy("ts", "seq").rowsBetween(-(k - 1), 0)
+    rows = rows.withColumn("_local", F.collect_list("_item").over(local))
+    tails = rows.groupBy("user_id", "_slice").agg(F.max_by("_local", F.struct("ts", "seq")).alias("_tail"))
+    before = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(-k, -1)
+    carried = tails.select("user_id", "_slice", F.flatten(F.collect_list("_tail").over(before)).alias("_carry"))
+
+    def last_k(arr: F.Column) -> F.Column:
+        return F.slice(arr, F.greatest(F.size(arr) - F.lit(k - 1), F.lit(1)), k)
+
+    joined = rows.join(carried, ["user_id", "_slice"])
+    return joined.select(
+        "user_id", "ts", "seq", F.reverse(last_k(F.concat(F.col("_carry"), F.col("_local")))).alias("recent")
     )
 
 
@@ -118,7 +134,7 @@ def user_home_at_open(spark: SparkSession, folder: str, config: RecognitionConfi
     ).select("seq", "ts", "user_id")
     stats = stats_at(r, opens)
     recent_at = asof_lookup(
-        recent_kudos_history(r.kudos, config.recent_kudos_size), opens, ["user_id"], ["recent"], config
+        recent_kudos_history(r.kudos, config.recent_kudos_size, config), opens, ["user_id"], ["recent"], config
     ).select("seq", "recent")
     with_recent = stats.join(recent_at, "seq", "left")
     empty = F.array().cast("array<struct<sender_id:string,note:string,created_at:timestamp>>")
@@ -158,11 +174,8 @@ def leaderboard_answers_at_request(spark: SparkSession, folder: str, config: Rec
 
     # Counts of the request's own month at the request: each (user, month) state holds from
     # its event until the user's next event in that month.
-    hist = _monthly_history(r)
-    nxt = Window.partitionBy("user_id", "year", "month").orderBy("ts", "seq")
-    spans = hist.select(
-        "user_id", "year", "month", "ts", "seq", F.col("running_count").alias("helpful_count"),
-        F.lead(F.struct("ts", "seq")).over(nxt).alias("_until"),
+    spans = count_spans(_monthly_history(r), ["user_id", "year", "month"], cfg).select(
+        "user_id", "year", "month", "ts", "seq", F.col("running_count").alias("helpful_count"), "_until"
     ).filter(F.col("helpful_count") > 0)
     current = ok.filter(own_month).alias("q")
     s = spans.alias("s")
@@ -203,6 +216,22 @@ def leaderboard_answers_at_request(spark: SparkSession, folder: str, config: Rec
     return titled.unionByName(empty).unionByName(other)
 
 
+def count_spans(history: DataFrame, keys: list[str], config: RecognitionConfig) -> DataFrame:
+    """History rows with ``_until``, the (ts, seq) of the key's next row (null for the last):
+    the state after a row holds until then. The next row is found inside the row's time slice,
+    or else is the first row of the key's next slice that has rows."""
+    order = F.struct("ts", "seq")
+    sliced = history.withColumn("_slice", calendar.time_slice(F.col("ts"), config.slice_seconds))
+    local = Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
+    sliced = sliced.withColumn("_next", F.lead(order).over(local))
+    firsts = sliced.groupBy(*keys, "_slice").agg(F.min(order).alias("_first"))
+    following = Window.partitionBy(*keys).orderBy("_slice")
+    nexts = firsts.select(*keys, "_slice", F.lead("_first").over(following).alias("_next_slice"))
+    return sliced.join(nexts, [*keys, "_slice"]).withColumn(
+        "_until", F.coalesce(F.col("_next"), F.col("_next_slice"))
+    ).drop("_slice", "_next", "_next_slice")
+
+
 # -- backfills -------------------------------------------------------------------------------
 
 def _log_days(r: Recognition) -> DataFrame:

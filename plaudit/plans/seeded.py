@@ -156,7 +156,7 @@ class Seeded:
             "user_id",
             F.coalesce(F.col("dm_notifications_enabled") != 0, F.lit(True)).alias("dm_enabled"),
         )
-        return settings.seeded_settings(self.r.settings_actions, stored)
+        return settings.seeded_settings(self.r.settings_actions, stored, self.config)
 
     def appreciations(self) -> DataFrame:
         """Stored and new kudos as one table; stored ids and log seqs are kept apart by ``stored``."""
