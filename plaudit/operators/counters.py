@@ -29,17 +29,19 @@ _UNBOUNDED = Window.unboundedPreceding
 
 
 def _with_slices(events: DataFrame, keys: list[str], config: RecognitionConfig) -> DataFrame:
-    """Events with their slice and the slice-local running sum ``_ls`` and minimum ``_lm``."""
-    local = (
-        Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
-        .rowsBetween(_UNBOUNDED, Window.currentRow)
-    )
-    before = (
-        Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
-        .rowsBetween(_UNBOUNDED, -1)
-    )
+    """Events with their slice and the slice-local running sum ``_ls`` and minimum ``_lm``.
+
+    Copies of one event (same ``seq``) share key, slice and position, so they are dropped here,
+    inside the partition the window needs anyway, instead of in a separate shuffle of the log.
+    """
+    ordered = Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
+    local = ordered.rowsBetween(_UNBOUNDED, Window.currentRow)
+    before = ordered.rowsBetween(_UNBOUNDED, -1)
     return (
         events.withColumn("_slice", calendar.time_slice(F.col("ts"), config.slice_seconds))
+        .withColumn("_copy", F.coalesce(F.lag("seq").over(ordered) == F.col("seq"), F.lit(False)))
+        .filter(~F.col("_copy"))
+        .drop("_copy")
         .withColumn("_ls", F.sum("delta").over(local))
         .withColumn("_lm", F.min("_ls").over(local))
         .withColumn("_lmp", F.min("_ls").over(before))

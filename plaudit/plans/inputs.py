@@ -84,22 +84,41 @@ class Recognition:
     def ledger(self) -> DataFrame:
         return ledger.ledger(self.adds, self.removals, self.kudos)
 
+    # Counters drop copies of a reaction inside their own (key, slice) partitions, so they
+    # read the reaction log without the separate de-duplicating shuffle.
+
+    @cached_property
+    def counted_tracked(self) -> DataFrame:
+        return filters.tracked_reactions(self._cut(self.reactions), self.config, distinct=False)
+
+    @cached_property
+    def counted_adds(self) -> DataFrame:
+        return filters.accepted_adds(self.counted_tracked)
+
+    @cached_property
+    def counted_removals(self) -> DataFrame:
+        return filters.accepted_removals(self.counted_tracked)
+
+    @cached_property
+    def counted_ledger(self) -> DataFrame:
+        return ledger.ledger(self.counted_adds, self.counted_removals, self.kudos)
+
     # -- counters ----------------------------------------------------------------------------
 
     @cached_property
     def message_counts(self) -> DataFrame:
-        return counters.message_counts(self.adds, self.removals, self.config)
+        return counters.message_counts(self.counted_adds, self.counted_removals, self.config)
 
     @cached_property
     def message_history(self) -> DataFrame:
-        return counters.message_count_history(self.adds, self.removals, self.config)
+        return counters.message_count_history(self.counted_adds, self.counted_removals, self.config)
 
     @cached_property
     def message_owners(self) -> DataFrame:
-        return crossings.message_owners(self.adds)
+        return crossings.message_owners(self.counted_adds)
 
     def user_counts(self, grain: str) -> DataFrame:
-        return counters.user_counts(self.ledger, grain, config=self.config)
+        return counters.user_counts(self.counted_ledger, grain, config=self.config)
 
     @cached_property
     def all_time_counts(self) -> DataFrame:
@@ -115,11 +134,11 @@ class Recognition:
 
     @cached_property
     def user_history(self) -> DataFrame:
-        return counters.user_count_history(self.ledger, self.config)
+        return counters.user_count_history(self.counted_ledger, self.config)
 
     @cached_property
     def streaks(self) -> DataFrame:
-        return streaks.streaks(self.ledger, self.config)
+        return streaks.streaks(self.counted_ledger, self.config)
 
     # -- ordered state -----------------------------------------------------------------------
 

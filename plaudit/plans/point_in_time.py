@@ -24,7 +24,7 @@ _LAST = 9_223_372_036_854_775_807  # seq that sorts after every row with the sam
 
 
 def _monthly_history(r: Recognition) -> DataFrame:
-    return counters.user_period_history(r.ledger, "month", r.config)
+    return counters.user_period_history(r.counted_ledger, "month", r.config)
 
 
 def level_counts(month_history: DataFrame, config: RecognitionConfig) -> DataFrame:
@@ -57,7 +57,7 @@ def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
         narrow, ["user_id"], ["all_time_count"], cfg,
     ).select("seq", "all_time_count")
     streak = asof_lookup(
-        streaks.streak_history(r.ledger, cfg), narrow, ["user_id"], ["current_streak", "longest_streak"], cfg
+        streaks.streak_history(r.counted_ledger, cfg), narrow, ["user_id"], ["current_streak", "longest_streak"], cfg
     ).select("seq", "current_streak", "longest_streak")
     month_hist = _monthly_history(r)
     monthly = asof_lookup(
@@ -299,7 +299,7 @@ def weekly_digest_backfill(spark: SparkSession, folder: str, config: Recognition
         narrow, ["user_id"], ["all_time_count"], config,
     ).select("user_id", "ts", "all_time_count")
     streak_at = asof_lookup(
-        streaks.streak_history(r.ledger, config), narrow, ["user_id"], ["current_streak"], config
+        streaks.streak_history(r.counted_ledger, config), narrow, ["user_id"], ["current_streak"], config
     ).select("user_id", "ts", "current_streak")
     streak = (
         rows.join(gate, ["user_id", "ts"], "left").filter(F.coalesce(F.col("dm_enabled"), F.lit(True)))

@@ -32,6 +32,8 @@ def land_facts(r: Recognition, out_dir: str) -> Recognition:
     landed = Recognition(r.reactions, r.commands, r.home_opens, r.config, r.as_of)
     for name in _FACTS:
         landed.__dict__[name] = spark.read.parquet(f"{out_dir}/facts/{name}")
+    landed.__dict__["counted_adds"] = landed.adds
+    landed.__dict__["counted_removals"] = landed.removals
     return landed
 
 

@@ -46,7 +46,7 @@ class Seeded:
     def message_counts(self) -> DataFrame:
         start = self.message_start()
         counts = counters.floored_totals(
-            counters.message_events(self.r.adds, self.r.removals), ["message_id"],
+            counters.message_events(self.r.counted_adds, self.r.counted_removals), ["message_id"],
             start=start.select("message_id", "start_count"), config=self.config, count_col="reaction_count",
         )
         return counts.join(self.owners(start), "message_id", "left").select(
@@ -62,7 +62,7 @@ class Seeded:
     def threshold_crossings(self) -> DataFrame:
         start = self.message_start()
         history = counters.floored_history(
-            counters.message_events(self.r.adds, self.r.removals), ["message_id"],
+            counters.message_events(self.r.counted_adds, self.r.counted_removals), ["message_id"],
             start=start.select("message_id", "start_count"), config=self.config,
         )
         return crossings.seeded_threshold_crossings(history, start, self.owners(start), self.config)
@@ -92,32 +92,32 @@ class Seeded:
         )
 
     def all_time_counts(self) -> DataFrame:
-        return counters.user_counts(self.r.ledger, "all", start=self.user_start(), config=self.config)
+        return counters.user_counts(self.r.counted_ledger, "all", start=self.user_start(), config=self.config)
 
     def monthly_counts(self) -> DataFrame:
         start = self.stored("stored_monthly_stats").select(
             "user_id", "year", "month", F.col("helpful_count").alias("start_count")
         )
-        return counters.user_counts(self.r.ledger, "month", start=start, config=self.config)
+        return counters.user_counts(self.r.counted_ledger, "month", start=start, config=self.config)
 
     def weekly_counts(self) -> DataFrame:
         start = self.stored("stored_weekly_stats").select(
             "user_id", "week_start", F.col("weekly_count").alias("start_count")
         ).dropDuplicates(["user_id", "week_start"])
-        return counters.user_counts(self.r.ledger, "week", start=start, config=self.config)
+        return counters.user_counts(self.r.counted_ledger, "week", start=start, config=self.config)
 
     def daily_counts(self) -> DataFrame:
         start = self.stored("stored_daily_activity").select(
             "user_id", "activity_date", F.col("reaction_count").alias("start_count")
         ).dropDuplicates(["user_id", "activity_date"])
-        return counters.user_counts(self.r.ledger, "day", start=start, config=self.config)
+        return counters.user_counts(self.r.counted_ledger, "day", start=start, config=self.config)
 
     def streaks(self) -> DataFrame:
-        return streaks.seeded_streaks(self.r.ledger, self.user_start(), self.config)
+        return streaks.seeded_streaks(self.r.counted_ledger, self.user_start(), self.config)
 
     def user_history(self) -> DataFrame:
         start = self.user_start().select("user_id", "start_count")
-        return counters.floored_history(self.r.ledger, ["user_id"], start=start, config=self.config)
+        return counters.floored_history(self.r.counted_ledger, ["user_id"], start=start, config=self.config)
 
     def milestone_catch_up(self) -> DataFrame:
         return crossings.milestone_catch_up(self.user_history(), self.user_start(), self.config)
