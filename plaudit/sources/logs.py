@@ -26,10 +26,15 @@ def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_events(df: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Rows passing ``condition``, one per ``seq``."""
+    """Rows passing ``condition``, one per ``seq``.
+
+    Rows sharing a ``seq`` are verbatim copies, so a distinct over the projected columns keeps
+    one of each. It plans as a hash aggregate on the row itself with partial aggregation before
+    the shuffle, where keeping the first row per ``seq`` needs a sort-based aggregate.
+    """
     if condition is not None:
         df = df.filter(condition)
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def _valid_reaction() -> Column:
