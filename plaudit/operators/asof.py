@@ -33,31 +33,57 @@ def asof_lookup(
     gets nulls. Keep probes narrow and join wide payloads back afterwards: each lookup reads
     its probes twice, so feeding one lookup's output into the next grows the plan quickly.
     """
+    return asof_lookup_many([(facts, values)], probes, keys, config)
+
+
+def asof_lookup_many(
+    fact_sets: list[tuple[DataFrame, list[str]]],
+    probes: DataFrame,
+    keys: list[str],
+    config: RecognitionConfig = DEFAULT,
+) -> DataFrame:
+    """Several as-of lookups on the same keys in one pass: each fact set carries its own
+    values forward independently, sharing one shuffle, window and join."""
     payload = [c for c in probes.columns if c not in (*keys, "ts", "seq")]
     slice_of = calendar.time_slice(F.col("ts"), config.slice_seconds)
-    fact_rows = facts.select(
-        *keys, "ts", "seq", F.struct(*values).alias("_v"),
-        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in payload],
-        F.lit(False).alias("_probe"),
-    )
-    probe_rows = probes.select(
-        *keys, "ts", "seq", F.lit(None).cast(fact_rows.schema["_v"].dataType).alias("_v"),
-        *payload, F.lit(True).alias("_probe"),
-    )
-    both = fact_rows.unionByName(probe_rows).withColumn("_slice", slice_of)
+    structs = [F.struct(*values) for _, values in fact_sets]
+    names = [f"_v{i}" for i in range(len(fact_sets))]
+    empty = [F.lit(None).cast(facts.select(st).schema[0].dataType) for (facts, _), st in zip(fact_sets, structs)]
+    rows = []
+    for i, (facts, values) in enumerate(fact_sets):
+        rows.append(facts.select(
+            *keys, "ts", "seq",
+            *[(F.struct(*values) if j == i else empty[j]).alias(names[j]) for j in range(len(names))],
+            *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in payload],
+            F.lit(False).alias("_probe"),
+        ))
+    rows.append(probes.select(*keys, "ts", "seq", *[e.alias(n) for e, n in zip(empty, names)],
+                              *payload, F.lit(True).alias("_probe")))
+    both = rows[0]
+    for more in rows[1:]:
+        both = both.unionByName(more)
+    both = both.withColumn("_slice", slice_of)
     local = (
         Window.partitionBy(*keys, "_slice").orderBy("ts", "seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    found = both.withColumn("_lv", F.last("_v", ignorenulls=True).over(local)).filter(F.col("_probe"))
+    found = both.select(
+        *keys, "ts", "seq", "_slice", "_probe", *payload,
+        *[F.last(n, ignorenulls=True).over(local).alias(f"_l{n}") for n in names],
+    ).filter(F.col("_probe"))
 
-    # One row per (key, slice) holding facts or probes: the slice's last fact, if any.
+    # One row per (key, slice) holding facts or probes: each fact set's last fact there, if any.
     slices = both.groupBy(*keys, "_slice").agg(
-        F.max_by("_v", F.when(~F.col("_probe"), F.struct("ts", "seq"))).alias("_sv")
+        *[F.max_by(n, F.when(F.col(n).isNotNull(), F.struct("ts", "seq"))).alias(f"_s{n}") for n in names]
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.select(*keys, "_slice", F.last("_sv", ignorenulls=True).over(earlier).alias("_cv"))
-    resolved = found.join(carried, [*keys, "_slice"], "left").withColumn(
-        "_lv", F.coalesce(F.col("_lv"), F.col("_cv"))
+    carried = slices.select(
+        *keys, "_slice", *[F.last(f"_s{n}", ignorenulls=True).over(earlier).alias(f"_c{n}") for n in names]
+    )
+    resolved = found.join(carried, [*keys, "_slice"], "left")
+    out = [F.coalesce(F.col(f"_l{n}"), F.col(f"_c{n}")).alias(n) for n in names]
+    resolved = resolved.select(*keys, "ts", "seq", *payload, *out)
+    return resolved.select(
+        *keys, "ts", "seq", *payload,
+        *[F.col(n)[v].alias(v) for n, (_, values) in zip(names, fact_sets) for v in values],
     )
-    return resolved.select(*keys, "ts", "seq", *payload, *[F.col("_lv")[v].alias(v) for v in values])

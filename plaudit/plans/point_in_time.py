@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plaudit.config import DEFAULT, RecognitionConfig
 from plaudit.functions import calendar, labels
 from plaudit.operators import counters, rankings, streaks
-from plaudit.operators.asof import asof_lookup
+from plaudit.operators.asof import asof_lookup, asof_lookup_many
 from plaudit.plans.inputs import Recognition
 from plaudit.sources.logs import distinct_events, read_log
 
@@ -52,13 +52,14 @@ def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
     day = calendar.day_of(F.col("ts"), cfg.zone)
     base = probes.select("seq", "ts", "user_id").withColumn("year", F.year(day)).withColumn("month", F.month(day))
     narrow = base.select("user_id", "ts", "seq")
-    totals = asof_lookup(
-        r.user_history.select("user_id", "ts", "seq", F.col("running_count").alias("all_time_count")),
-        narrow, ["user_id"], ["all_time_count"], cfg,
-    ).select("seq", "all_time_count")
-    streak = asof_lookup(
-        streaks.streak_history(r.counted_ledger, cfg), narrow, ["user_id"], ["current_streak", "longest_streak"], cfg
-    ).select("seq", "current_streak", "longest_streak")
+    per_user = asof_lookup_many(
+        [
+            (r.user_history.select("user_id", "ts", "seq", F.col("running_count").alias("all_time_count")),
+             ["all_time_count"]),
+            (streaks.streak_history(r.counted_ledger, cfg), ["current_streak", "longest_streak"]),
+        ],
+        narrow, ["user_id"], cfg,
+    ).select("seq", "all_time_count", "current_streak", "longest_streak")
     month_hist = _monthly_history(r)
     monthly = asof_lookup(
         month_hist.select("user_id", "year", "month", "ts", "seq", F.col("running_count").alias("monthly_count")),
@@ -72,7 +73,7 @@ def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
         ["year", "month", "level"], ["above"], cfg,
     ).select("seq", "above")
     out = (
-        probes.join(totals, "seq", "left").join(streak, "seq", "left")
+        probes.join(per_user, "seq", "left")
         .join(monthly.select("seq", "monthly_count"), "seq", "left").join(above, "seq", "left")
     )
     count = F.coalesce("all_time_count", zero)
@@ -293,18 +294,16 @@ def weekly_digest_backfill(spark: SparkSession, folder: str, config: Recognition
         F.col("as_of").alias("ts"), F.lit(_LAST).cast("long").alias("seq"),
     )
     narrow = rows.select("user_id", "ts", "seq")
-    gate = asof_lookup(r.settings_history, narrow, ["user_id"], ["dm_enabled"], config).select("user_id", "ts", "dm_enabled")
-    totals = asof_lookup(
-        r.user_history.select("user_id", "ts", "seq", F.col("running_count").alias("all_time_count")),
-        narrow, ["user_id"], ["all_time_count"], config,
-    ).select("user_id", "ts", "all_time_count")
-    streak_at = asof_lookup(
-        streaks.streak_history(r.counted_ledger, config), narrow, ["user_id"], ["current_streak"], config
-    ).select("user_id", "ts", "current_streak")
-    streak = (
-        rows.join(gate, ["user_id", "ts"], "left").filter(F.coalesce(F.col("dm_enabled"), F.lit(True)))
-        .join(totals, ["user_id", "ts"], "left").join(streak_at, ["user_id", "ts"], "left")
-    )
+    at_run = asof_lookup_many(
+        [
+            (r.settings_history, ["dm_enabled"]),
+            (r.user_history.select("user_id", "ts", "seq", F.col("running_count").alias("all_time_count")),
+             ["all_time_count"]),
+            (streaks.streak_history(r.counted_ledger, config), ["current_streak"]),
+        ],
+        narrow, ["user_id"], config,
+    ).select("user_id", "ts", "dm_enabled", "all_time_count", "current_streak")
+    streak = rows.join(at_run, ["user_id", "ts"], "left").filter(F.coalesce(F.col("dm_enabled"), F.lit(True)))
     zero = F.lit(0).cast("long")
     count = F.coalesce(F.col("all_time_count"), zero)
     return streak.select(
