@@ -90,12 +90,15 @@ def recognition_refresh(spark: SparkSession, folder: str, as_of: datetime | None
 
 
 def state_tables(spark: SparkSession, folder: str, out_dir: str | None = None,
-                 config: RecognitionConfig = DEFAULT) -> DataFrame:
-    """Incremental run: reload the seven stored tables, apply the logs, write updated tables.
+                 config: RecognitionConfig = DEFAULT, state_dir: str | None = None,
+                 until: datetime | None = None) -> DataFrame:
+    """Incremental run: reload the seven stored tables (or an earlier run's output in
+    ``state_dir``), apply the log rows from ``config.state_as_of`` up to ``until``, write the
+    updated tables.
 
     Returns the manifest of written tables."""
     out_dir = out_dir or work_folder(spark, "state")
-    seeded = Seeded(spark, folder, config)
+    seeded = Seeded(spark, folder, config, state_dir=state_dir, until=until)
     seeded.r = land_facts(seeded.r, out_dir)
     write_state_tables(seeded.state_tables(), out_dir)
     return manifest(spark, out_dir, list(STATE_PARTITIONS))

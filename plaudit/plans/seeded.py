@@ -8,6 +8,8 @@ replaying the stored state and then the log, event by event.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,59 @@ from plaudit.plans.inputs import Recognition
 from plaudit.sources.logs import read_log
 
 
+def _flags(levels: tuple[int, ...], array_col: str, prefix: str) -> list:
+    return [
+        F.array_contains(F.coalesce(F.col(array_col), F.array().cast("array<int>")), F.lit(lv)).cast("int")
+        .alias(f"{prefix}_{lv}_sent")
+        for lv in levels
+    ]
+
+
+def written_as_stored(spark: SparkSession, state_dir: str, name: str, config: RecognitionConfig) -> DataFrame:
+    """A state table written by an earlier run, in the shape of the stored table it replaces."""
+    path = f"{state_dir.rstrip('/')}/{name.removeprefix('stored_')}"
+    df = spark.read.parquet(path)
+    if name == "stored_messages":
+        return df.select(F.col("message_id").alias("id"), "channel_id", "user_id", "reaction_count",
+                         *_flags(config.thresholds, "thresholds_sent", "threshold"), "created_at")
+    if name == "stored_user_stats":
+        return df.select("user_id", "all_time_count", "current_streak", "longest_streak", "last_reaction_date",
+                         *_flags(config.milestones, "milestones_sent", "milestone"))
+    if name == "stored_user_settings":
+        return df.select("user_id", F.col("dm_enabled").cast("int").alias("dm_notifications_enabled"))
+    if name == "stored_appreciations":
+        return df.select(F.col("seq").alias("id"), "sender_id", "recipient_id", "message", "channel_id", "created_at")
+    if name == "stored_monthly_stats":
+        return df.select(F.lit(None).cast("long").alias("id"), "user_id", "year", "month", "helpful_count")
+    return df
+
+
 class Seeded:
-    """Stored state plus the log rows that continue it."""
+    """Stored state plus the log rows that continue it.
+
+    By default the state is the provided ``stored_*`` tables in ``folder``. With ``state_dir``
+    it is the output of an earlier ``state_tables`` or refresh run, so runs chain: a run with
+    ``until=T`` applies rows with ``ts < T``, and the next run seeds from its output with
+    ``config.state_as_of = T``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT):
+    def __init__(self, spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT,
+                 state_dir: str | None = None, until: datetime | None = None):
         self.spark = spark
         self.folder = folder
         self.config = config
+        self.state_dir = state_dir
         since = ts_literal(config.state_as_of)
         reactions = read_log(spark, folder, "reaction_events").filter(F.col("ts") >= since)
         commands = read_log(spark, folder, "slash_commands").filter(F.col("ts") >= since)
+        if until is not None:
+            reactions = reactions.filter(F.col("ts") < ts_literal(until))
+            commands = commands.filter(F.col("ts") < ts_literal(until))
         self.r = Recognition(reactions, commands, config=config)
 
     def stored(self, name: str) -> DataFrame:
+        if self.state_dir is not None:
+            return written_as_stored(self.spark, self.state_dir, name, self.config)
         return read_log(self.spark, self.folder, name)
 
     # -- messages --------------------------------------------------------------------------

@@ -40,3 +40,20 @@ def test_incremental_run_writes_every_table(spark, data_dir, scratch):
     assert set(tables) == {"messages", "monthly_stats", "user_stats", "user_settings", "appreciations",
                            "daily_activity", "weekly_stats"}
     assert all(n > 0 for n in tables.values())
+
+
+def test_chained_runs_equal_one_run(spark, data_dir, scratch):
+    from dataclasses import replace
+
+    from plaudit.config import DEFAULT
+
+    folder = f"{data_dir}/sf0.001"
+    cut = utc(2024, 1, 1)
+    refresh.state_tables(spark, folder, out_dir=f"{scratch}/first", until=cut)
+    refresh.state_tables(spark, folder, out_dir=f"{scratch}/second", state_dir=f"{scratch}/first",
+                         config=replace(DEFAULT, state_as_of=cut))
+    refresh.state_tables(spark, folder, out_dir=f"{scratch}/whole")
+    for table in ("messages", "monthly_stats", "user_stats", "user_settings", "daily_activity", "weekly_stats"):
+        chained = spark.read.parquet(f"{scratch}/second/{table}")
+        whole = spark.read.parquet(f"{scratch}/whole/{table}").select(*chained.columns)
+        assert sorted(chained.collect()) == sorted(whole.collect()), table
