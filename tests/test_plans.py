@@ -22,3 +22,9 @@ def test_tracked_reactions_push_filters_and_prune_columns(spark, data_dir):
     plan = _plan(facts.tracked_reactions(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [" in plan and "In(reaction" in plan
     assert "event_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_counters_shuffle_the_log_once(spark, data_dir):
+    plan = _plan(facts.message_counts(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning(seq" not in plan
+    assert "hashpartitioning(message_id" in plan
