@@ -44,10 +44,10 @@ def level_counts(month_history: DataFrame, config: RecognitionConfig) -> DataFra
     )
 
 
-def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
+def stats_at(r: Recognition, probes: DataFrame, extra: list | None = None) -> DataFrame:
     """For probes (seq unique, ts, user_id, plus payload): all-time count, streaks, this month's
     count and rank, all as of the probe. Each lookup runs on the narrow probes and the results
-    join back by ``seq``."""
+    join back by ``seq``; ``extra`` adds more (facts, values) looked up by user in the same pass."""
     cfg = r.config
     day = calendar.day_of(F.col("ts"), cfg.zone)
     base = probes.select("seq", "ts", "user_id").withColumn("year", F.year(day)).withColumn("month", F.month(day))
@@ -57,9 +57,11 @@ def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
             (r.user_history.select("user_id", "ts", "seq", F.col("running_count").alias("all_time_count")),
              ["all_time_count"]),
             (streaks.streak_history(r.counted_ledger, cfg), ["current_streak", "longest_streak"]),
+            *(extra or []),
         ],
         narrow, ["user_id"], cfg,
-    ).select("seq", "all_time_count", "current_streak", "longest_streak")
+    ).select("seq", "all_time_count", "current_streak", "longest_streak",
+             *[v for _, values in (extra or []) for v in values])
     month_hist = _monthly_history(r)
     monthly = asof_lookup(
         month_hist.select("user_id", "year", "month", "ts", "seq", F.col("running_count").alias("monthly_count")),
@@ -72,6 +74,7 @@ def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
         monthly.select("year", "month", F.col("monthly_count").alias("level"), "ts", "seq"),
         ["year", "month", "level"], ["above"], cfg,
     ).select("seq", "above")
+    extra_cols = [v for _, values in (extra or []) for v in values]
     out = (
         probes.join(per_user, "seq", "left")
         .join(monthly.select("seq", "monthly_count"), "seq", "left").join(above, "seq", "left")
@@ -79,6 +82,7 @@ def stats_at(r: Recognition, probes: DataFrame) -> DataFrame:
     count = F.coalesce("all_time_count", zero)
     return out.select(
         *probes.columns,
+        *extra_cols,
         count.alias("all_time_count"),
         F.coalesce("current_streak", zero).alias("current_streak"),
         F.coalesce("longest_streak", zero).alias("longest_streak"),
@@ -133,11 +137,7 @@ def user_home_at_open(spark: SparkSession, folder: str, config: RecognitionConfi
     opens = distinct_events(
         read_log(spark, folder, "home_opens").select("seq", "ts", "user_id", "tab"), F.col("tab") == "home"
     ).select("seq", "ts", "user_id")
-    stats = stats_at(r, opens)
-    recent_at = asof_lookup(
-        recent_kudos_history(r.kudos, config.recent_kudos_size, config), opens, ["user_id"], ["recent"], config
-    ).select("seq", "recent")
-    with_recent = stats.join(recent_at, "seq", "left")
+    with_recent = stats_at(r, opens, extra=[(recent_kudos_history(r.kudos, config.recent_kudos_size, config), ["recent"])])
     empty = F.array().cast("array<struct<sender_id:string,note:string,created_at:timestamp>>")
     recent = F.transform("recent", lambda x: F.struct(
         x["sender_id"].alias("sender_id"), x["note"].alias("note"), x["ts"].alias("created_at")
