@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     proposed = connected_components(compare_blocks(dealt, _by_sketch(most), "a long, b long"))
 
     dealt = land(block_pairs(proposed.select(F.col("component").alias("group"), F.col("node").alias("id")), SET_PART), "blocks")
-    with_text = dealt.join(one_each.select("id", "sketch"), "id").join(texts, "id")
+    with_text = dealt.join(one_each.select("id", "sketch"), "id").join(texts.hint("merge"), "id")
     with_sets = with_text.mapInArrow(_sets(width), "id long, group long, lo int, hi int, upper boolean, sketch binary, shingles binary")
     components = connected_components(compare_blocks(with_sets, _by_set(percent, most), "a long, b long"))
 

@@ -80,7 +80,8 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     proposed = land(proposed, "proposed").withColumnRenamed("id", "found_id")
-    rows = rows.join(proposed, F.col("id").eqNullSafe(F.col("found_id")), "left")
+    # Merged whatever the size, so that a plan tried on a little data is the one for much.
+    rows = rows.join(proposed.hint("merge"), F.col("id").eqNullSafe(F.col("found_id")), "left")
     rows = rows.select("row", "proposed", F.coalesce(words(F.col("text")), F.array().cast("array<string>")).alias("words"))
     return rows.select("row.*", F.size("words").cast("long").alias("n_words"),
                        F.coalesce(_verified(F.col("words"), F.col("proposed")), F.array().cast(_PASSAGES)).alias("passages"))

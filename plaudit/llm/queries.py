@@ -53,7 +53,7 @@ def _scored(frame: DataFrame, held_out: Column, score: Column) -> DataFrame:
 def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document to be toxic; a fifth of the labels is held out."""
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet")
-    model = toxicity.fit(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    model = toxicity.fit(docs, labels.where(_fold(5) != 0))
     return _scored(toxicity.score(docs, model), _fold(5) == 0, F.col("score"))
 
 

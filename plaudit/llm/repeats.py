@@ -231,7 +231,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     open_ = open_.select("key", "content", "size", "bytes_of_key", F.col("at.id").alias("id"), F.col("at.version").alias("version"), F.col("at.start").alias("start"))
     same = open_["id"].eqNullSafe(texts["id"]) & (open_["version"] == texts["version"])
     cut = F.substring("text", F.col("start") + 1, F.col("size") + length - 1)
-    shown = land(open_.join(texts, same).select("key", "content", "size", "bytes_of_key", cut.alias("bytes")).dropDuplicates(["key", "content", "size"]), "stretch-texts")
+    shown = land(open_.join(texts.hint("merge"), same).select("key", "content", "size", "bytes_of_key", cut.alias("bytes")).dropDuplicates(["key", "content", "size"]), "stretch-texts")
 
     sortable = shown.where(F.col("bytes_of_key") <= SORTED_BYTES).repartition("key").sortWithinPartitions("key")
     by_sort = sortable.mapInArrow(_sort(length), "key long, content long, size int, a int, b int")
@@ -245,5 +245,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     places = recurring.join(repeated, ["key", "content", "size"]).groupBy("id", "version").agg(
         F.collect_set(F.struct((F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))).alias("intervals"))
     same = texts["id"].eqNullSafe(places["id"]) & (texts["version"] == places["version"])
-    marked = texts.join(places, same, "left").select(texts["id"], texts["text"], "intervals")
+    marked = texts.join(places.hint("merge"), same, "left").select(texts["id"], texts["text"], "intervals")
     return marked.mapInArrow(_cut(length), "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)

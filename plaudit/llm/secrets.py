@@ -154,7 +154,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     if asked:
         index = land(trigram_index(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), asked), "trigrams")
         found = land(candidates(index, queries), "candidates").withColumnRenamed("id", "found_id")
-        rows = rows.join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
+        # Merged whatever the size, so that a plan tried on a little data is the one for much.
+        rows = rows.join(found.hint("merge"), F.col("id").eqNullSafe(F.col("found_id")), "left")
     else:
         rows = rows.withColumn("kinds", F.lit(None).cast("array<string>"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")

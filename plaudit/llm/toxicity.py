@@ -64,12 +64,17 @@ class ToxicityModel:
         return measured
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
-    """Learn from rows of (text, toxic), toxic being 0 or 1. Rows with a null are ignored. At
-    most SAMPLE_TEXTS rows of each label, picked by hash, reach the driver. Without rows of
-    both labels every score is one half."""
-    rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "toxic", F.xxhash64("text").alias("order"))
-    picked = [rows.where(F.col("toxic") == label).orderBy("order", "text").limit(SAMPLE_TEXTS).collect() for label in (0, 1)]
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> ToxicityModel:
+    """Learn from the texts of ``docs`` whose ids have a label ``toxic`` of 0 or 1 in ``labels``;
+    nulls are ignored. SAMPLE_TEXTS ids of each label are picked by hash, and only their texts
+    reach the driver. Without texts of both labels every score is one half."""
+    rows = labels.where("toxic IN (0, 1)").select(id_col, "toxic")
+    order = F.xxhash64(id_col)
+    sample = [rows.where(F.col("toxic") == label).orderBy(order, id_col).limit(SAMPLE_TEXTS) for label in (0, 1)]
+    # At most twice SAMPLE_TEXTS short rows, so they can be sent to every executor.
+    texts = docs.where("text IS NOT NULL").select(id_col, F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    found = texts.join(F.broadcast(sample[0].union(sample[1])), id_col).orderBy(order, "text").limit(2 * SAMPLE_TEXTS).collect()
+    picked = [[row for row in found if row.toxic == label] for label in (0, 1)]
     cuts = [math.ceil(len(part) * DICTIONARY_SHARE) for part in picked]
     clean, toxic = [[row.text.encode().lower() for row in part[:cut]] for part, cut in zip(picked, cuts)]
     if not clean or not toxic:
