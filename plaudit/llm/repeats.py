@@ -242,8 +242,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     copied = distinct.where("copies > 1").select("key", "content", "size", F.lit(0).alias("a"), F.col("size").alias("b"))
     repeated = by_sort.union(by_window).union(copied)
 
-    places = recurring.join(repeated, ["key", "content", "size"]).groupBy("id", "version").agg(
-        F.collect_set(F.struct((F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))).alias("intervals"))
+    # One row for each stretch, so that copies of it don't multiply its intervals.
+    within = repeated.groupBy("key", "content", "size").agg(F.collect_list(F.struct("a", "b")).alias("within"))
+    moved = F.transform("within", lambda w: F.struct((F.col("start") + w["a"]).alias("a"), (F.col("start") + w["b"]).alias("b")))
+    places = recurring.join(land(within, "repeats"), ["key", "content", "size"]).groupBy("id", "version").agg(
+        F.array_distinct(F.flatten(F.collect_list(moved))).alias("intervals"))
     same = texts["id"].eqNullSafe(places["id"]) & (texts["version"] == places["version"])
     marked = texts.join(places.hint("merge"), same, "left").select(texts["id"], texts["text"], "intervals")
     return marked.mapInArrow(_cut(length), "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)
