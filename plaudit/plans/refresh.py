@@ -19,7 +19,7 @@ from plaudit.config import DEFAULT, RecognitionConfig
 from plaudit.plans import alerts
 from plaudit.plans.inputs import Recognition
 from plaudit.plans.seeded import STATE_PARTITIONS, Seeded, write_state_tables
-from plaudit.streaming.service import work_folder
+from plaudit.sources.workspace import work_folder
 
 _FACTS = ("adds", "removals", "kudos", "settings_actions")
 
@@ -91,14 +91,16 @@ def recognition_refresh(spark: SparkSession, folder: str, as_of: datetime | None
 
 def state_tables(spark: SparkSession, folder: str, out_dir: str | None = None,
                  config: RecognitionConfig = DEFAULT, state_dir: str | None = None,
-                 until: datetime | None = None) -> DataFrame:
+                 until: datetime | None = None, after_seq: int | None = None, until_seq: int | None = None) -> DataFrame:
     """Incremental run: reload the seven stored tables (or an earlier run's output in
-    ``state_dir``), apply the log rows from ``config.state_as_of`` up to ``until``, write the
-    updated tables.
+    ``state_dir``), apply the log rows that follow, write the updated tables.
+
+    Runs that are chained while rows still arrive late are cut by arrival: each applies the
+    rows with ``after_seq < seq <= until_seq``. Over finished logs they can be cut by time.
 
     Returns the manifest of written tables."""
     out_dir = out_dir or work_folder(spark, "state")
-    seeded = Seeded(spark, folder, config, state_dir=state_dir, until=until)
+    seeded = Seeded(spark, folder, config, state_dir=state_dir, until=until, after_seq=after_seq, until_seq=until_seq)
     seeded.r = land_facts(seeded.r, out_dir)
     write_state_tables(seeded.state_tables(), out_dir)
     return manifest(spark, out_dir, list(STATE_PARTITIONS))

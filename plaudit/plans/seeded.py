@@ -51,23 +51,32 @@ class Seeded:
     """Stored state plus the log rows that continue it.
 
     By default the state is the provided ``stored_*`` tables in ``folder``. With ``state_dir``
-    it is the output of an earlier ``state_tables`` or refresh run, so runs chain: a run with
-    ``until=T`` applies rows with ``ts < T``, and the next run seeds from its output with
-    ``config.state_as_of = T``.
+    it is the output of an earlier ``state_tables`` or refresh run, so runs chain. Cut by
+    arrival, a run with ``until_seq=N`` applies rows up to this seq, late ones included, and the
+    next continues with ``after_seq=N``. Over finished logs, a run with ``until=T`` applies rows
+    with ``ts < T``, and the next seeds from its output with ``since=T``, by default
+    ``config.state_as_of``. The provided tables are continued with the whole log.
     """
 
     def __init__(self, spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT,
-                 state_dir: str | None = None, until: datetime | None = None):
+                 state_dir: str | None = None, until: datetime | None = None, since: datetime | None = None,
+                 after_seq: int | None = None, until_seq: int | None = None):
         self.spark = spark
         self.folder = folder
         self.config = config
         self.state_dir = state_dir
-        since = ts_literal(config.state_as_of)
-        reactions = read_log(spark, folder, "reaction_events").filter(F.col("ts") >= since)
-        commands = read_log(spark, folder, "slash_commands").filter(F.col("ts") >= since)
+        if since is None and after_seq is None and state_dir is not None:
+            since = config.state_as_of
+        bounds = F.lit(True)
+        if since is not None:
+            bounds &= F.col("ts") >= ts_literal(since)
         if until is not None:
-            reactions = reactions.filter(F.col("ts") < ts_literal(until))
-            commands = commands.filter(F.col("ts") < ts_literal(until))
+            bounds &= F.col("ts") < ts_literal(until)
+        if after_seq is not None:
+            bounds &= F.col("seq") > after_seq
+        if until_seq is not None:
+            bounds &= F.col("seq") <= until_seq
+        reactions, commands = (read_log(spark, folder, name).filter(bounds) for name in ("reaction_events", "slash_commands"))
         self.r = Recognition(reactions, commands, config=config)
 
     def stored(self, name: str) -> DataFrame:
@@ -306,4 +315,4 @@ def seeded_milestones_due(spark: SparkSession, folder: str, config: RecognitionC
 
 
 def milestone_catch_up(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
-    return Seeded(spark, folder, config).milestone_catch_up()
+    return Seeded(spark, folder, config, since=config.state_as_of).milestone_catch_up()

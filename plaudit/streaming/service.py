@@ -13,7 +13,6 @@ state, then the alerts that gate crossings by the settings in force at each cros
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +24,10 @@ from plaudit.functions import calendar, labels
 from plaudit.operators import filters
 from plaudit.sources import schemas
 from plaudit.sources.logs import table_path
+from plaudit.sources.workspace import read_if_written, work_folder
 from plaudit.streaming import state as st
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's checkpoints and sinks, under the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``). A local session without one gets a
-    temporary folder, as a test would."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="plaudit-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 @dataclass
 class StreamPaths:
     """Where one service instance keeps checkpoints and tables."""
@@ -77,14 +61,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
 
 def _append_new(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
     """Append rows whose keys the table does not hold yet."""
-    spark = batch.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(*keys)
-        batch = batch.join(existing, keys, "left_anti")
-    except Exception as err:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+    existing = read_if_written(batch.sparkSession, path, batch.select(*keys).schema)
+    batch.join(existing, keys, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -172,18 +150,12 @@ def run_alerts(spark: SparkSession, paths: StreamPaths, config: RecognitionConfi
     history_path = paths.table("settings_history")
 
     def gate(batch: DataFrame, batch_id: int) -> None:
-        try:
-            history = spark.read.parquet(history_path).select(
-                "user_id", F.col("seq").alias("_sseq"), "dm_enabled")
-        except Exception:
-            history = None
+        history = read_if_written(spark, history_path, "user_id string, seq long, dm_enabled boolean").select(
+            "user_id", F.col("seq").alias("_sseq"), "dm_enabled")
         crossings = batch.select("message_id", "level", "seq", "ts", F.col("user_id").alias("owner_id"))
-        if history is not None:
-            joined = crossings.join(history, (F.col("owner_id") == F.col("user_id")) & (F.col("_sseq") < F.col("seq")), "left")
-            gated = joined.groupBy("message_id", "level", "seq", "ts", "owner_id").agg(
-                F.max_by("dm_enabled", "_sseq").alias("dm_enabled"))
-        else:
-            gated = crossings.withColumn("dm_enabled", F.lit(None).cast("boolean"))
+        joined = crossings.join(history, (F.col("owner_id") == F.col("user_id")) & (F.col("_sseq") < F.col("seq")), "left")
+        gated = joined.groupBy("message_id", "level", "seq", "ts", "owner_id").agg(
+            F.max_by("dm_enabled", "_sseq").alias("dm_enabled"))
         rows = gated.filter(F.coalesce(F.col("dm_enabled"), F.lit(True))).select(
             F.lit("threshold_dm").alias("kind"),
             F.concat_ws(":", "message_id", F.col("level").cast("string")).alias("ref"),

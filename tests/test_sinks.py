@@ -57,3 +57,26 @@ def test_chained_runs_equal_one_run(spark, data_dir, scratch):
         chained = spark.read.parquet(f"{scratch}/second/{table}")
         whole = spark.read.parquet(f"{scratch}/whole/{table}").select(*chained.columns)
         assert sorted(chained.collect()) == sorted(whole.collect()), table
+
+
+def test_runs_cut_by_arrival_lose_no_late_row(spark, data_dir, scratch):
+    from plaudit.plans.seeded import Seeded
+
+    folder = f"{data_dir}/sf0.001"
+    rows = sorted((r.seq, r.ts) for r in logs.read_log(spark, folder, "slash_commands").select("seq", "ts").collect())
+    # Cut just before a command that arrives after later ones.
+    cut = next(seq for k, (seq, ts) in enumerate(rows) if k and ts < max(t for _, t in rows[:k])) - 1
+    kudos = lambda **bounds: [r.seq for r in Seeded(spark, folder, **bounds).r.kudos.select("seq").collect()]
+    assert sorted(kudos(until_seq=cut) + kudos(state_dir=f"{scratch}/first", after_seq=cut)) == sorted(kudos())
+
+
+def test_unreadable_outbox_is_an_error(spark, data_dir, scratch):
+    import pytest
+
+    as_of = utc(2024, 3, 1, 9)
+    rows = alerts.outbox_of(Recognition.from_folder(spark, f"{data_dir}/sf0.001", as_of=as_of), as_of).where("kind = 'digest_dm'")
+    assert all(f"<@{r.target_id}>" in r.text for r in rows.collect())
+    with open(f"{scratch}/outbox", "w") as broken:  # deliberately not a Parquet table
+        broken.write("not a table")
+    with pytest.raises(Exception):
+        alerts.append_outbox(rows, f"{scratch}/outbox")
