@@ -17,7 +17,7 @@ from plaudit.sources.logs import distinct_events
 
 def _rows(df: DataFrame, condition, distinct: bool) -> DataFrame:
     """Rows passing ``condition``; in batch one per seq. Streams skip the global de-duplication:
-    their per-key state drops copies by seq instead of keeping every seq ever seen."""
+    copies are dropped when landed facts are released, instead of keeping every seq ever seen."""
     return distinct_events(df, condition) if distinct else df.filter(condition)
 
 

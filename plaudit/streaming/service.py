@@ -1,31 +1,40 @@
 """The continuous recognition service on Structured Streaming.
 
-Both logs are read as file streams with their declared schemas. Stateless rules (tracked
-emoji, accepted adds, kudos parsing, settings classification) are the same column
-expressions as in batch; ordered state lives in ``applyInPandasWithState`` keyed by message
-or user, checkpointed, without timeout. Every sink is written from ``foreachBatch`` and is
-idempotent: rows carry deterministic keys and each batch first drops keys already written,
-so a batch replayed after a failure adds nothing.
-
-Runs happen in dependency order with ``availableNow``: settings first, then message and user
-state, then the alerts that gate crossings by the settings in force at each crossing.
+Each call takes in what has arrived in both logs (see ``arrivals``) and passes it on in ``seq``
+order to the ordered per-key state, ``applyInPandasWithState`` keyed by message or user,
+checkpointed, without timeout. Stateless rules (tracked emoji, accepted adds, kudos parsing,
+settings classification) are the same column expressions as in batch. Every sink is written
+from ``foreachBatch`` into a folder of its micro-batch, so a batch replayed after a failure
+replaces what it wrote and no sink is read back.
+
+Settings are applied first, then message and user state, then the alerts that gate crossings by
+the settings in force at each crossing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plaudit.config import DEFAULT, RecognitionConfig
-from plaudit.functions import calendar, labels
-from plaudit.operators import filters
-from plaudit.sources import schemas
-from plaudit.sources.logs import table_path
+from plaudit.functions import labels
 from plaudit.sources.workspace import read_if_written, work_folder
+from plaudit.streaming import arrivals
 from plaudit.streaming import state as st
+from plaudit.streaming.arrivals import COMMANDS, REACTIONS
+
+OUTBOX = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("ref", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("target_type", T.StringType()),
+    T.StructField("target_id", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
 
 
 @dataclass
@@ -41,28 +50,13 @@ class StreamPaths:
         return f"{self.root}/tables/{name}"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
-
-
-def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A log as a file stream: ``<folder>/<name>.parquet`` as a folder of files the collector
-    keeps adding to, or as a single file in ``folder``."""
-    reader = spark.readStream.schema(schemas.LOGS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(folder, name)
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+def _write(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch to its own part of the table; a replay overwrites it."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _append_new(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
-    """Append rows whose keys the table does not hold yet."""
-    existing = read_if_written(batch.sparkSession, path, batch.select(*keys).schema)
-    batch.join(existing, keys, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return read_if_written(spark, path, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -70,33 +64,19 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# -- stateless streams -------------------------------------------------------------------------
-
-def reaction_rows(spark: SparkSession, folder: str, config: RecognitionConfig, max_files: int | None = None):
-    tracked = filters.tracked_reactions(read_stream(spark, folder, "reaction_events", max_files), config, distinct=False)
-    return filters.accepted_adds(tracked), filters.accepted_removals(tracked)
-
-
-def command_rows(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return read_stream(spark, folder, "slash_commands", max_files)
-
-
 # -- stateful runs -----------------------------------------------------------------------------
 
-def run_settings(spark: SparkSession, folder: str, paths: StreamPaths, max_files: int | None = None) -> None:
-    actions = filters.settings_actions(command_rows(spark, folder, max_files), distinct=False)
+def run_settings(spark: SparkSession, paths: StreamPaths) -> None:
+    actions = arrivals.ready_facts(spark, paths.root).where("kind = 'settings'").select("seq", "ts", "user_id", "action")
     history = actions.groupBy("user_id").applyInPandasWithState(
         st.settings_updates(), st.SETTINGS_OUTPUT, st.SETTINGS_STATE, "append", GroupStateTimeout.NoTimeout
     )
     sink = paths.table("settings_history")
-    _run(history.writeStream.foreachBatch(lambda b, i: _append_new(b, sink, ["seq"], i)), paths.checkpoint("settings"))
+    _run(history.writeStream.foreachBatch(lambda b, i: _write(b, sink, i)), paths.checkpoint("settings"))
 
 
-def run_messages(spark: SparkSession, folder: str, paths: StreamPaths, config: RecognitionConfig = DEFAULT,
-                 max_files: int | None = None) -> None:
-    adds, removals = reaction_rows(spark, folder, config, max_files)
-    cols = list(st.MESSAGE_INPUT)
-    events = adds.select(*cols).unionByName(removals.select(*cols))
+def run_messages(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> None:
+    events = arrivals.ready_facts(spark, paths.root).where("kind IN ('add', 'removal')").select(*st.MESSAGE_INPUT)
     updates = events.groupBy("message_id").applyInPandasWithState(
         st.message_updates(config), st.MESSAGE_OUTPUT, st.MESSAGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -104,29 +84,18 @@ def run_messages(spark: SparkSession, folder: str, paths: StreamPaths, config: R
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _append_new(batch.filter("kind = 'crossing'").drop("kind"), crossings, ["message_id", "level"], batch_id)
-        _append_new(batch.filter("kind = 'state'").drop("kind"), snapshots, ["message_id", "seq"], batch_id)
+        _write(batch.filter("kind = 'crossing'"), crossings, batch_id)
+        _write(batch.filter("kind = 'state'"), snapshots, batch_id)
         batch.unpersist()
 
     _run(updates.writeStream.foreachBatch(write), paths.checkpoint("messages"))
 
 
-def ledger_stream(spark: SparkSession, folder: str, config: RecognitionConfig, max_files: int | None = None) -> DataFrame:
-    adds, removals = reaction_rows(spark, folder, config, max_files)
-    kudos = filters.kudos(command_rows(spark, folder, max_files), distinct=False)
-    rows = (
-        adds.select("seq", "ts", F.col("author_id").alias("user_id"), F.lit(1).alias("delta"), F.lit("reaction").alias("source"))
-        .unionByName(removals.filter(F.col("author_id").isNotNull()).select(
-            "seq", "ts", F.col("author_id").alias("user_id"), F.lit(-1).alias("delta"), F.lit("removal").alias("source")))
-        .unionByName(kudos.select(
-            "seq", "ts", F.col("recipient_id").alias("user_id"), F.lit(1).alias("delta"), F.lit("kudos").alias("source")))
-    )
-    return rows.withColumn("day", calendar.day_of(F.col("ts"), config.zone))
-
-
-def run_users(spark: SparkSession, folder: str, paths: StreamPaths, config: RecognitionConfig = DEFAULT,
-              max_files: int | None = None) -> None:
-    updates = ledger_stream(spark, folder, config, max_files).groupBy("user_id").applyInPandasWithState(
+def run_users(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> None:
+    """Credits and debits of both logs, in one order for each user."""
+    facts = arrivals.ready_facts(spark, paths.root).where("kind IN ('add', 'removal', 'kudos') AND user_id IS NOT NULL")
+    ledger = facts.select("seq", "ts", "day", "user_id", "delta", F.when(F.col("kind") == "add", "reaction").otherwise(F.col("kind")).alias("source"))
+    updates = ledger.groupBy("user_id").applyInPandasWithState(
         st.user_updates(config), st.USER_OUTPUT, st.USER_STATE, "append", GroupStateTimeout.NoTimeout
     )
     snapshots, milestones, periods = (
@@ -135,34 +104,40 @@ def run_users(spark: SparkSession, folder: str, paths: StreamPaths, config: Reco
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _append_new(batch.filter("kind = 'milestone'").drop("kind"), milestones, ["user_id", "level"], batch_id)
-        _append_new(batch.filter("kind = 'state'").drop("kind"), snapshots, ["user_id", "seq"], batch_id)
-        _append_new(batch.filter("kind = 'period'").drop("kind"), periods, ["user_id", "grain", "period_start", "seq"], batch_id)
+        _write(batch.filter("kind = 'milestone'"), milestones, batch_id)
+        _write(batch.filter("kind = 'state'"), snapshots, batch_id)
+        _write(batch.filter("kind = 'period'"), periods, batch_id)
         batch.unpersist()
 
     _run(updates.writeStream.foreachBatch(write), paths.checkpoint("users"))
 
 
+def gate_crossings(crossings: DataFrame, history: DataFrame) -> DataFrame:
+    """Crossings whose owner has DMs on after all settings with a smaller ``seq``; the default
+    is on."""
+    owners = crossings.select("user_id").distinct()
+    settings = history.join(owners, "user_id", "left_semi").select("user_id", "seq", "dm_enabled")
+    both = crossings.withColumn("is_crossing", F.lit(True)).unionByName(settings, allowMissingColumns=True)
+    before = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    gated = both.withColumn("in_force", F.coalesce(F.last("dm_enabled", ignorenulls=True).over(before), F.lit(True)))
+    return gated.where("is_crossing AND in_force").drop("is_crossing", "in_force", "dm_enabled")
+
+
 def run_alerts(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> None:
-    """Threshold DMs gated by the owner's setting after all settings rows with smaller seq,
-    and milestone shoutouts, appended to the outbox once each."""
-    outbox = paths.table("outbox")
-    history_path = paths.table("settings_history")
+    """Threshold DMs gated by the owner's setting, and milestone shoutouts, to the outbox.
+
+    Crossings are released together with all settings of smaller ``seq``, and those are applied
+    before, so none is judged by settings that are still to be read."""
 
     def gate(batch: DataFrame, batch_id: int) -> None:
-        history = read_if_written(spark, history_path, "user_id string, seq long, dm_enabled boolean").select(
-            "user_id", F.col("seq").alias("_sseq"), "dm_enabled")
-        crossings = batch.select("message_id", "level", "seq", "ts", F.col("user_id").alias("owner_id"))
-        joined = crossings.join(history, (F.col("owner_id") == F.col("user_id")) & (F.col("_sseq") < F.col("seq")), "left")
-        gated = joined.groupBy("message_id", "level", "seq", "ts", "owner_id").agg(
-            F.max_by("dm_enabled", "_sseq").alias("dm_enabled"))
-        rows = gated.filter(F.coalesce(F.col("dm_enabled"), F.lit(True))).select(
+        history = _table(batch.sparkSession, paths.table("settings_history"), st.SETTINGS_OUTPUT)
+        rows = gate_crossings(batch.select("message_id", "level", "seq", "ts", "user_id"), history).select(
             F.lit("threshold_dm").alias("kind"),
             F.concat_ws(":", "message_id", F.col("level").cast("string")).alias("ref"),
-            "ts", F.lit("user").alias("target_type"), F.col("owner_id").alias("target_id"),
+            "ts", F.lit("user").alias("target_type"), F.col("user_id").alias("target_id"),
             labels.threshold_text(F.col("level"), config).alias("text"),
         )
-        _append_new(rows, outbox, ["kind", "ref"], batch_id)
+        _write(rows, paths.table("outbox/part=thresholds"), batch_id)
 
     def shout(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -171,122 +146,126 @@ def run_alerts(spark: SparkSession, paths: StreamPaths, config: RecognitionConfi
             "ts", F.lit("channel").alias("target_type"), F.lit(config.shoutout_target).alias("target_id"),
             labels.shoutout_text(F.col("user_id"), F.col("level")).alias("text"),
         )
-        _append_new(rows, outbox, ["kind", "ref"], batch_id)
+        _write(rows, paths.table("outbox/part=milestones"), batch_id)
 
-    crossing_schema = spark.read.parquet(paths.table("threshold_crossings")).schema
-    milestone_schema = spark.read.parquet(paths.table("milestone_crossings")).schema
-    _run(spark.readStream.schema(crossing_schema).parquet(paths.table("threshold_crossings"))
-         .writeStream.foreachBatch(gate), paths.checkpoint("alerts"))
-    _run(spark.readStream.schema(milestone_schema).parquet(paths.table("milestone_crossings"))
-         .writeStream.foreachBatch(shout), paths.checkpoint("shoutouts"))
+    def found(name: str, schema: T.StructType) -> DataFrame:
+        return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(paths.table(name))
 
+    _run(found("threshold_crossings", st.MESSAGE_OUTPUT).writeStream.foreachBatch(gate), paths.checkpoint("alerts"))
+    _run(found("milestone_crossings", st.USER_OUTPUT).writeStream.foreachBatch(shout), paths.checkpoint("shoutouts"))
 
-def run_kudos_posts(spark: SparkSession, folder: str, paths: StreamPaths, max_files: int | None = None) -> None:
-    outbox = paths.table("outbox")
-    kudos = filters.kudos(command_rows(spark, folder, max_files), distinct=False).select(
+
+def run_kudos_posts(spark: SparkSession, paths: StreamPaths) -> None:
+    kudos = arrivals.ready_facts(spark, paths.root).where("kind = 'kudos'").select(
         F.lit("kudos_post").alias("kind"), F.col("seq").cast("string").alias("ref"), "ts",
         F.lit("channel").alias("target_type"), F.col("channel_id").alias("target_id"),
-        labels.kudos_text(F.col("sender_id"), F.col("recipient_id"), F.col("note")).alias("text"),
+        labels.kudos_text(F.col("sender_id"), F.col("user_id"), F.col("note")).alias("text"),
     )
-    _run(kudos.writeStream.foreachBatch(lambda b, i: _append_new(b.dropDuplicates(["ref"]), outbox, ["kind", "ref"], i)),
-         paths.checkpoint("kudos_posts"))
+    _run(kudos.writeStream.foreachBatch(lambda b, i: _write(b, paths.table("outbox/part=kudos"), i)), paths.checkpoint("kudos_posts"))
 
 
 # -- final tables --------------------------------------------------------------------------------
 
-def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest snapshot per key from an append-only snapshot table."""
-    snaps = spark.read.parquet(path)
-    cols = [c for c in snaps.columns if c not in keys]
-    return snaps.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_s")).select(*keys, "_s.*")
+def latest(snapshots: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest snapshot per key; a micro-batch writes at most one."""
+    newest = snapshots.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 def message_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest(spark, paths.table("message_snapshots"), ["message_id"]).select(
-        "message_id", "channel_id", "user_id", "reaction_count", "thresholds_sent", "created_at"
-    )
+    return latest(_table(spark, paths.table("message_snapshots"), st.MESSAGE_OUTPUT), ["message_id"],
+                  ["channel_id", "user_id", "reaction_count", "thresholds_sent", "created_at"])
 
 
 def user_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest(spark, paths.table("user_snapshots"), ["user_id"]).select(
-        "user_id", "all_time_count", "current_streak", "longest_streak", "last_reaction_date", "milestones_sent"
-    )
+    return latest(_table(spark, paths.table("user_snapshots"), st.USER_OUTPUT), ["user_id"],
+                  ["all_time_count", "current_streak", "longest_streak", "last_reaction_date", "milestones_sent"])
 
 
 def period_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest(spark, paths.table("period_updates"), ["user_id", "grain", "period_start"]).select(
-        "user_id", "grain", "period_start", F.col("all_time_count").alias("count")
-    )
+    return latest(_table(spark, paths.table("period_updates"), st.USER_OUTPUT), ["user_id", "grain", "period_start"],
+                  ["all_time_count"]).withColumnRenamed("all_time_count", "count")
 
 
 def settings_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest(spark, paths.table("settings_history"), ["user_id"]).select("user_id", "dm_enabled")
+    history = _table(spark, paths.table("settings_history"), st.SETTINGS_OUTPUT)
+    return history.groupBy("user_id").agg(F.max_by("dm_enabled", F.struct("batch_id", "seq")).alias("dm_enabled"))
 
 
-def outbox_table(spark: SparkSession, paths: StreamPaths, kinds: list[str]) -> DataFrame:
-    return spark.read.parquet(paths.table("outbox")).filter(F.col("kind").isin(*kinds)).drop("batch_id")
+def outbox_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return _table(spark, paths.table("outbox"), OUTBOX).select(*OUTBOX.names)
 
 
 # -- jobs ------------------------------------------------------------------------------------------
-
-def stream_settings(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
+#
+# Every job takes ``root``, the folder of its checkpoints and tables. A later call with the same
+# root continues where the last one stopped. ``max_files`` bounds the log files of a micro-batch.
+# Facts above the seq that both logs have reached wait for a later call, unless ``complete`` says
+# that the logs have all they will get. That is the default only where no root is given.
+
+def _advance(spark: SparkSession, folder: str, name: str, logs: tuple[str, ...], steps, config: RecognitionConfig,
+             root: str | None, max_files: int | None, complete: bool | None) -> StreamPaths:
+    """Take in what has arrived and run the steps on it, release by release."""
+    paths = StreamPaths(root or work_folder(spark, name))
+    for log in logs:
+        arrivals.land_log(spark, folder, log, paths.root, config, max_files)
+    whole = root is None if complete is None else complete
+    due = True
+    while due:
+        due = arrivals.release(spark, paths.root, logs, whole)
+        # The last turn finishes what an interrupted call may have left.
+        for step in steps:
+            step(paths)
+    return paths
+
+
+def stream_settings(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
+                    max_files: int | None = None, complete: bool | None = None) -> DataFrame:
     """Each user's DM setting, kept continuously; the history is the settings_history table."""
-    paths = StreamPaths(work_folder(spark, "stream-settings"))
-    run_settings(spark, folder, paths)
-    return settings_table(spark, paths)
+    steps = [lambda p: run_settings(spark, p)]
+    return settings_table(spark, _advance(spark, folder, "stream-settings", (COMMANDS,), steps, config, root, max_files, complete))
 
 
-def stream_messages(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
+def stream_messages(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
+                    max_files: int | None = None, complete: bool | None = None) -> DataFrame:
     """Count, owner and sent thresholds per message, kept continuously."""
-    paths = StreamPaths(work_folder(spark, "stream-messages"))
-    run_messages(spark, folder, paths, config)
-    return message_table(spark, paths)
+    steps = [lambda p: run_messages(spark, p, config)]
+    return message_table(spark, _advance(spark, folder, "stream-messages", (REACTIONS,), steps, config, root, max_files, complete))
 
 
-def stream_users(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
+def stream_users(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
+                 max_files: int | None = None, complete: bool | None = None) -> DataFrame:
     """All-time count, streaks and sent milestones per user, kept continuously."""
-    paths = StreamPaths(work_folder(spark, "stream-users"))
-    run_users(spark, folder, paths, config)
-    return user_table(spark, paths)
+    steps = [lambda p: run_users(spark, p, config)]
+    return user_table(spark, _advance(spark, folder, "stream-users", (REACTIONS, COMMANDS), steps, config, root, max_files, complete))
 
 
-def stream_period_counts(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
+def stream_period_counts(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
+                         max_files: int | None = None, complete: bool | None = None) -> DataFrame:
     """Floored day, week and month counts per user, kept continuously."""
-    paths = StreamPaths(work_folder(spark, "stream-periods"))
-    run_users(spark, folder, paths, config)
-    return period_table(spark, paths)
-
-
-def stream_alerts(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
-    """Threshold DMs and milestone shoutouts appended to the outbox exactly once."""
-    paths = StreamPaths(work_folder(spark, "stream-alerts"))
-    run_settings(spark, folder, paths)
-    run_messages(spark, folder, paths, config)
-    run_users(spark, folder, paths, config)
-    run_alerts(spark, paths, config)
-    return outbox_table(spark, paths, ["threshold_dm", "milestone_shoutout"]).select(
-        "kind", "ref", "ts", "target_type", "target_id"
-    )
+    steps = [lambda p: run_users(spark, p, config)]
+    return period_table(spark, _advance(spark, folder, "stream-periods", (REACTIONS, COMMANDS), steps, config, root, max_files, complete))
 
 
-def stream_kudos_announcements(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
-    """One kudos post per accepted kudos command appended to the outbox as commands stream in."""
-    paths = StreamPaths(work_folder(spark, "stream-kudos"))
-    run_kudos_posts(spark, folder, paths)
-    return outbox_table(spark, paths, ["kudos_post"]).select("kind", "ref", "ts", "target_type", "target_id", "text")
+def stream_alerts(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
+                  max_files: int | None = None, complete: bool | None = None) -> DataFrame:
+    """Threshold DMs and milestone shoutouts, each in the outbox once."""
+    steps = [lambda p: run_settings(spark, p), lambda p: run_messages(spark, p, config), lambda p: run_users(spark, p, config),
+             lambda p: run_alerts(spark, p, config)]
+    paths = _advance(spark, folder, "stream-alerts", (REACTIONS, COMMANDS), steps, config, root, max_files, complete)
+    return outbox_table(spark, paths).select("kind", "ref", "ts", "target_type", "target_id")
 
 
-def streaming_recognition(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT,
-                          root: str | None = None, max_files: int | None = None) -> DataFrame:
-    """The whole service: both logs through settings, counters and crossings to the outbox.
+def stream_kudos_announcements(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
+                               max_files: int | None = None, complete: bool | None = None) -> DataFrame:
+    """One kudos post per accepted kudos command, in the outbox as commands stream in."""
+    steps = [lambda p: run_kudos_posts(spark, p)]
+    return outbox_table(spark, _advance(spark, folder, "stream-kudos", (COMMANDS,), steps, config, root, max_files, complete))
 
-    Rerunning with the same ``root`` continues from the checkpoints and adds only new rows."""
-    paths = StreamPaths(root or work_folder(spark, "recognition"))
-    run_settings(spark, folder, paths, max_files)
-    run_messages(spark, folder, paths, config, max_files)
-    run_users(spark, folder, paths, config, max_files)
-    run_alerts(spark, paths, config)
-    run_kudos_posts(spark, folder, paths, max_files)
-    return outbox_table(spark, paths, ["threshold_dm", "milestone_shoutout", "kudos_post"]).select(
-        "kind", "ref", "ts", "target_type", "target_id", "text"
-    )
+
+def streaming_recognition(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
+                          max_files: int | None = None, complete: bool | None = None) -> DataFrame:
+    """The whole service: both logs through settings, counters and crossings to the outbox."""
+    steps = [lambda p: run_settings(spark, p), lambda p: run_messages(spark, p, config), lambda p: run_users(spark, p, config),
+             lambda p: run_alerts(spark, p, config), lambda p: run_kudos_posts(spark, p)]
+    return outbox_table(spark, _advance(spark, folder, "recognition", (REACTIONS, COMMANDS), steps, config, root, max_files, complete))

@@ -3,9 +3,8 @@
 Each function is the body of ``applyInPandasWithState``: it receives the new rows of one key,
 applies them in ``seq`` (arrival) order on top of the stored state and emits what changed.
 A row's effective time is the later of its ``ts`` and the key's previous effective time, so a
-late row counts at the latest applied time. A row whose ``seq`` is not above the key's last
-applied ``seq`` is a copy already applied (a replayed batch or a repeated delivery) and is
-skipped, which keeps every emission exactly-once across restarts.
+late row counts at the latest applied time. Every row given is applied: copies are removed
+before, when facts are released.
 
 Sent thresholds and milestones are kept as bit masks over the configured levels; they never
 expire, so the state has no timeout.
@@ -28,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # -- messages ----------------------------------------------------------------------------------
 
-MESSAGE_INPUT = ("seq", "ts", "message_id", "channel_id", "author_id", "delta")
+MESSAGE_INPUT = ("seq", "ts", "message_id", "channel_id", "user_id", "delta")
 
 MESSAGE_STATE = T.StructType([
     T.StructField("count", T.LongType()),
@@ -63,7 +62,7 @@ def _ordered(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     if not frames:
         return pd.DataFrame({"seq": []})
     rows = pd.concat(frames, ignore_index=True)
-    return rows.sort_values("seq", kind="stable").drop_duplicates("seq")
+    return rows.sort_values("seq", kind="stable")
 
 
 def message_updates(config: RecognitionConfig = DEFAULT):
@@ -76,14 +75,12 @@ def message_updates(config: RecognitionConfig = DEFAULT):
             count, owner, channel, created, sent, last_seq, last_ts = 0, None, None, None, 0, -1, None
         out = []
         for row in _ordered(pdfs).itertuples(index=False):
-            if row.seq <= last_seq:
-                continue
             last_seq = row.seq
             ts = row.ts if last_ts is None or row.ts > last_ts else last_ts
             last_ts = ts
             if row.delta > 0:
                 if owner is None:
-                    owner, channel, created = row.author_id, row.channel_id, ts
+                    owner, channel, created = row.user_id, row.channel_id, ts
                 count += 1
                 for i, lv in enumerate(levels):
                     if not sent >> i & 1 and count >= lv:
@@ -113,7 +110,6 @@ USER_STATE = T.StructType([
     T.StructField("sent", T.LongType()),
     T.StructField("credited", T.BooleanType()),
     T.StructField("last_seq", T.LongType()),
-    T.StructField("last_kudos_seq", T.LongType()),
     T.StructField("last_ts", T.TimestampType()),
     T.StructField("eff_day", T.DateType()),
     T.StructField("day_count", T.LongType()),
@@ -151,10 +147,10 @@ def user_updates(config: RecognitionConfig = DEFAULT):
     def step(key, pdfs, state):
         user = key[0]
         if state.exists:
-            (count, current, longest, last_day, sent, credited, last_seq, last_kseq, last_ts, eff_day,
+            (count, current, longest, last_day, sent, credited, last_seq, last_ts, eff_day,
              day_c, day_cr, week_c, week_cr, month_c, month_cr) = state.get
         else:
-            count, current, longest, last_day, sent, credited, last_seq, last_kseq, last_ts = 0, 0, 0, None, 0, False, -1, -1, None
+            count, current, longest, last_day, sent, credited, last_seq, last_ts = 0, 0, 0, None, 0, False, -1, None
             eff_day, day_c, day_cr, week_c, week_cr, month_c, month_cr = None, 0, False, 0, False, 0, False
         out = []
         periods = {}
@@ -164,15 +160,7 @@ def user_updates(config: RecognitionConfig = DEFAULT):
                 periods[(grain, start)] = c
 
         for row in _ordered(pdfs).itertuples(index=False):
-            # Each log arrives in its own seq order, so copies are detected per log.
-            if row.source == "kudos":
-                if row.seq <= last_kseq:
-                    continue
-                last_kseq = row.seq
-            else:
-                if row.seq <= last_seq:
-                    continue
-                last_seq = row.seq
+            last_seq = row.seq
             ts = row.ts if last_ts is None or row.ts > last_ts else last_ts
             last_ts = ts
             day = row.day if eff_day is None or row.day > eff_day else eff_day
@@ -208,14 +196,13 @@ def user_updates(config: RecognitionConfig = DEFAULT):
             close("day", eff_day, day_c, day_cr)
             close("week", _week(eff_day), week_c, week_cr)
             close("month", eff_day.replace(day=1), month_c, month_cr)
-        state.update((count, current, longest, last_day, sent, credited, last_seq, last_kseq, last_ts, eff_day,
+        state.update((count, current, longest, last_day, sent, credited, last_seq, last_ts, eff_day,
                       day_c, day_cr, week_c, week_cr, month_c, month_cr))
-        applied = max(last_seq, last_kseq)
         for (grain, start), c in periods.items():
-            out.append(("period", user, c, None, None, None, None, grain, start, None, applied, last_ts, None))
+            out.append(("period", user, c, None, None, None, None, grain, start, None, last_seq, last_ts, None))
         if credited:
             out.append(("state", user, count, current, longest, last_day, _levels(sent, levels),
-                        None, None, None, applied, last_ts, None))
+                        None, None, None, last_seq, last_ts, None))
         if out:
             yield pd.DataFrame(out, columns=USER_OUTPUT.fieldNames())
 
@@ -244,8 +231,6 @@ def settings_updates():
         enabled, last_seq, last_ts = state.get if state.exists else (True, -1, None)
         out = []
         for row in _ordered(pdfs).itertuples(index=False):
-            if row.seq <= last_seq:
-                continue
             last_seq = row.seq
             last_ts = row.ts if last_ts is None or row.ts > last_ts else last_ts
             enabled = True if row.action == "on" else False if row.action == "off" else not enabled

@@ -41,7 +41,8 @@ def utc_day(ts: datetime) -> date:
 class Model:
     """Replays deduplicated log rows in a given order and keeps every counter."""
 
-    def __init__(self):
+    def __init__(self, effective_days: bool = False):
+        self.effective_days, self.last_day = effective_days, {}
         self.msg_count, self.msg_owner, self.msg_sent = {}, {}, defaultdict(set)
         self.crossings = {}
         self.user = {}
@@ -62,6 +63,9 @@ class Model:
         return table[key]
 
     def credit(self, user, delta, seq, ts, source, day):
+        if self.effective_days:
+            # A late row counts on the latest day the user has reached.
+            day = self.last_day[user] = max(day, self.last_day.get(user, day))
         count = self._floored(self.user, user, delta)
         self._floored(self.period["day"], (user, day), delta)
         self._floored(self.period["week"], (user, day - timedelta(days=day.weekday())), delta)
@@ -123,9 +127,9 @@ def events(reactions: list[dict], commands: list[dict]):
 
 
 def replay(reactions: list[dict], commands: list[dict], by_seq: bool = False) -> Model:
-    """Replay in (ts, seq) order, or in seq order with effective times (the streaming rule is
-    per key; with one global order the counters and crossings are the same)."""
-    model = Model()
+    """Replay in (ts, seq) order, or in seq order with effective times for each
+    user, as the streams apply them."""
+    model = Model(effective_days=by_seq)
     rows = sorted(events(reactions, commands), key=(lambda e: e[1]) if by_seq else (lambda e: (e[0], e[1])))
     for ts, seq, kind, payload in rows:
         if kind in ("add", "remove"):
