@@ -27,8 +27,8 @@ from plaudit.sources.workspace import read_if_written
 
 REACTIONS, COMMANDS = "reaction_events", "slash_commands"
 
-#: Numbers released at once. A state function holds the facts of one key in that range.
-RELEASE_SPAN = 20_000_000
+#: Facts released at once, about. A state function holds those of one key among them.
+RELEASE_ROWS = 20_000_000
 
 FACTS = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -95,7 +95,7 @@ def land_log(spark: SparkSession, folder: str, name: str, root: str, config: Rec
 
 
 def release(spark: SparkSession, root: str, logs: tuple[str, ...], complete: bool) -> bool:
-    """Pass on the next facts, at most RELEASE_SPAN numbers of them. False if none are due.
+    """Pass on the next facts, about RELEASE_ROWS at most. False if none are due.
 
     Only facts that were not released before are read, but for landed rows whose number lies
     below the last release: these are looked up among the earlier ones, to tell late facts
@@ -109,13 +109,14 @@ def release(spark: SparkSession, root: str, logs: tuple[str, ...], complete: boo
         new = new | ((F.col("log") == log) & (F.col("batch") > seen.get(log, -1)))
 
     waiting = {row.log: row for row in landed.where((F.col("seq") > until) | new).groupBy("log").agg(
-        F.max("seq").alias("last"), F.min(F.when(F.col("seq") > until, F.col("seq"))).alias("next"),
+        F.max("seq").alias("last"), F.count_if(F.col("seq") > until).alias("ahead"),
         F.max("batch").alias("batch"), F.count_if(new & (F.col("seq") <= until)).alias("behind")).collect()}
     reached = [waiting[log].last if log in waiting else until for log in logs]
-    starts = [row.next for row in waiting.values() if row.next is not None]
+    ahead = sum(row.ahead for row in waiting.values())
     goal = max(until, max(reached) if complete else min(reached))
-    if starts:
-        goal = min(goal, max(until, min(starts) + RELEASE_SPAN - 1))
+    if ahead > RELEASE_ROWS:
+        cut = F.percentile_approx("seq", RELEASE_ROWS / ahead)
+        goal = min(goal, landed.where(F.col("seq") > until).agg(cut).first()[0])
     behind = sum(row.behind for row in waiting.values())
     if done and goal == until and not behind:
         return False

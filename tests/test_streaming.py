@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from model import replay
-from plaudit.streaming import service
+from plaudit.streaming import arrivals, service
 from synthetic import make_logs
 
 _TS = pa.timestamp("us", tz="UTC")
@@ -53,7 +53,8 @@ def _check(spark, root, outbox, reactions, commands):
     assert shouts == {f"{u}:{lv}" for u, lv in model.milestones}
 
 
-def test_logs_cut_apart_in_mixed_order_with_restart_match_replay(spark, scratch):
+def test_logs_cut_apart_in_mixed_order_with_restart_match_replay(spark, scratch, monkeypatch):
+    monkeypatch.setattr(arrivals, "RELEASE_ROWS", 200)
     reactions, commands = make_logs(5, n_reactions=300, n_commands=60)
     reactions.sort(key=lambda r: r["seq"])
     commands.sort(key=lambda c: c["seq"])
