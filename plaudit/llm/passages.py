@@ -53,11 +53,13 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     small = F.broadcast if size <= BROADCAST_BYTES else lambda frame: frame
     windows = land(item_windows(items, width), "windows")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Texts are split once; two texts under one id are told apart by their hash.
+    version = F.xxhash64(text_col)
+    texts = land(docs.select(F.col(id_col).alias("id"), version.alias("version"), words(F.col(text_col)).alias("words")), "words")
 
     # How often each benchmark word stands in the corpus.
     terms = windows.select(F.explode("terms").alias("word")).distinct()
-    seen = texts.select(F.explode(words(F.col("text"))).alias("word")).join(small(terms), "word").groupBy("word").count()
+    seen = texts.select(F.explode("words").alias("word")).join(small(terms), "word").groupBy("word").count()
 
     # The rarest words of every window that the corpus has at all, with their offset in it.
     placed = windows.select("item_id", "window", F.posexplode(F.slice("terms", F.col("window") + 1, F.col("size"))).alias("offset", "word"))
@@ -67,7 +69,7 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col
     anchors = land(rare.select("item_id", "window", F.size("rarest").alias("asked"), F.posexplode("rarest").alias("rank", "term"))
                    .select("item_id", "window", "asked", "rank", "term.word", "term.offset"), "anchors")
 
-    postings = texts.select("id", F.posexplode(words(F.col("text"))).alias("place", "word"))
+    postings = texts.select("id", F.posexplode("words").alias("place", "word"))
     index = land(postings.join(small(anchors.select("word").distinct()), "word"), "postings")
 
     starts = index.join(small(anchors), "word").withColumn("start", F.col("place") - F.col("offset")).where("start >= 0")
@@ -78,13 +80,16 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col
     proposed = aligned.join(small(texts_of_items), "item_id").groupBy("id").agg(
         F.collect_list(F.struct("item_id", "terms", "size", "shift", "windows")).alias("proposed"))
 
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    proposed = land(proposed, "proposed").withColumnRenamed("id", "found_id")
     # Merged whatever the size, so that a plan tried on a little data is the one for much.
-    rows = rows.join(proposed.hint("merge"), F.col("id").eqNullSafe(F.col("found_id")), "left")
-    rows = rows.select("row", "proposed", F.coalesce(words(F.col("text")), F.array().cast("array<string>")).alias("words"))
-    return rows.select("row.*", F.size("words").cast("long").alias("n_words"),
-                       F.coalesce(_verified(F.col("words"), F.col("proposed")), F.array().cast(_PASSAGES)).alias("passages"))
+    proposed = land(proposed, "proposed").withColumnRenamed("id", "found_id").hint("merge")
+    counted = texts.select("id", "version", F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_words")).distinct()
+    counted = counted.join(proposed, F.col("id").eqNullSafe(F.col("found_id")), "left").select(
+        F.col("id").alias("found_id"), F.col("version").alias("found_version"), "n_words", "proposed")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
+    rows = rows.join(counted.hint("merge"), F.col("id").eqNullSafe(F.col("found_id")) & (F.col("version") == F.col("found_version")))
+    # Only texts with something proposed are split again.
+    rows = rows.select("row", "n_words", "proposed", F.when(F.col("proposed").isNotNull(), words(F.col("text"))).alias("words"))
+    return rows.select("row.*", "n_words", F.coalesce(_verified(F.col("words"), F.col("proposed")), F.array().cast(_PASSAGES)).alias("passages"))
 
 
 def _verified(text: Column, proposed: Column) -> Column:
