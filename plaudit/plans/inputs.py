@@ -8,8 +8,9 @@ its shuffles. Nothing here triggers an action.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 from functools import cached_property
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,19 @@ class Recognition:
     def user_counts(self, grain: str) -> DataFrame:
         return counters.user_counts(self.counted_ledger, grain, config=self.config)
 
+    def _counts_between(self, grain: str, start: date, end: date) -> DataFrame:
+        """Period counts from the days ``start`` to ``end`` (exclusive) alone. Every period is
+        counted on its own, so only these days are read: the range reaches the scans."""
+        low, high = (ts_literal(datetime.combine(day, time(), ZoneInfo(self.config.zone))) for day in (start, end))
+        rows = self.counted_ledger.filter((F.col("ts") >= low) & (F.col("ts") < high))
+        return counters.user_counts(rows, grain, config=self.config)
+
+    def counts_of_month(self, year: int, month: int) -> DataFrame:
+        return self._counts_between("month", date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))
+
+    def counts_of_week(self, monday: date) -> DataFrame:
+        return self._counts_between("week", monday, monday + timedelta(days=7))
+
     @cached_property
     def all_time_counts(self) -> DataFrame:
         return self.user_counts("all")

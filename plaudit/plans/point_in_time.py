@@ -27,9 +27,9 @@ def _monthly_history(r: Recognition) -> DataFrame:
     return counters.user_period_history(r.counted_ledger, "month", r.config)
 
 
-def level_counts(month_history: DataFrame, config: RecognitionConfig) -> DataFrame:
-    """Per (year, month, level): after each move across the level, ``above`` = the number of
-    users whose count in that month is greater than ``level``."""
+def _level_moves(month_history: DataFrame, config: RecognitionConfig) -> DataFrame:
+    """Per (year, month, level): the number of users whose count in that month is greater than
+    ``level``, before (``prev_count``) and after (``running_count``) each move across it."""
     up = month_history.filter(F.col("running_count") > F.col("prev_count")).select(
         "year", "month", F.col("prev_count").alias("level"), "ts", "seq", F.lit(1).alias("delta")
     )
@@ -39,11 +39,29 @@ def level_counts(month_history: DataFrame, config: RecognitionConfig) -> DataFra
     moves = up.unionByName(down)
     # The number of users above a level never goes below zero, so the floored counter is the
     # plain running sum here, computed with the same hot-key-safe slicing.
-    return counters.floored_history(moves, ["year", "month", "level"], config=config).select(
+    return counters.floored_history(moves, ["year", "month", "level"], config=config)
+
+
+def level_counts(month_history: DataFrame, config: RecognitionConfig) -> DataFrame:
+    """Per (year, month, level): ``above``, the users above the level after each move."""
+    return _level_moves(month_history, config).select(
         "year", "month", "level", "ts", "seq", F.col("running_count").alias("above")
     )
 
 
+def board_cutoffs(month_history: DataFrame, k: int, config: RecognitionConfig) -> DataFrame:
+    """Per (year, month): ``cutoff``, the k-th highest count of the month, after each change.
+
+    It equals the number of levels that at least k users are above, so it moves by one
+    whenever the users above some level become k or cease to be."""
+    moves = _level_moves(month_history, config)
+    before, after = F.col("prev_count") >= k, F.col("running_count") >= k
+    changes = moves.filter(before != after).select("year", "month", "ts", "seq", F.when(after, 1).otherwise(-1).alias("delta"))
+    return counters.floored_history(changes, ["year", "month"], config=config).select(
+        "year", "month", "ts", "seq", F.col("running_count").alias("cutoff")
+    )
+
+
 def stats_at(r: Recognition, probes: DataFrame, extra: list | None = None) -> DataFrame:
     """For probes (seq unique, ts, user_id, plus payload): all-time count, streaks, this month's
     count and rank, all as of the probe. Each lookup runs on the narrow probes and the results
@@ -155,8 +173,11 @@ def leaderboard_answers_at_request(spark: SparkSession, folder: str, config: Rec
     later month sees nothing yet; a request for its own month ranks the users' counts at that
     moment. Titles always use the all-time count at the moment of the request.
     """
-    cfg = config
-    r = Recognition.from_folder(spark, folder, cfg)
+    return answers_at_request_of(Recognition.from_folder(spark, folder, config))
+
+
+def answers_at_request_of(r: Recognition) -> DataFrame:
+    cfg = r.config
     req = r.leaderboard_requests
     day = calendar.day_of(F.col("ts"), cfg.zone)
     own_month = (F.col("year") == F.year(day)) & (F.col("month") == F.month(day))
@@ -173,22 +194,27 @@ def leaderboard_answers_at_request(spark: SparkSession, folder: str, config: Rec
         F.col("t.user_id").alias("ranked_user_id"), F.col("t.helpful_count").alias("helpful_count"),
     )
 
-    # Counts of the request's own month at the request: each (user, month) state holds from
-    # its event until the user's next event in that month.
-    spans = count_spans(_monthly_history(r), ["user_id", "year", "month"], cfg).select(
-        "user_id", "year", "month", "ts", "seq", F.col("running_count").alias("helpful_count"), "_until"
-    ).filter(F.col("helpful_count") > 0)
-    current = ok.filter(own_month).alias("q")
-    s = spans.alias("s")
-    after_start = F.struct(F.col("s.ts"), F.col("s.seq")) < F.struct(F.col("q.ts"), F.col("q.seq"))
-    before_end = F.col("s._until").isNull() | (F.struct(F.col("q.ts"), F.col("q.seq")) < F.col("s._until"))
-    live = current.join(
-        s, [F.col("q.year") == F.col("s.year"), F.col("q.month") == F.col("s.month"), after_start, before_end]
-    ).select(
-        F.col("q.seq").alias("seq"), F.col("q.ts").alias("ts"), F.col("q.user_id").alias("requester"),
-        F.col("q.channel_id").alias("channel_id"), F.col("q.year").alias("year"), F.col("q.month").alias("month"),
-        F.col("s.user_id").alias("ranked_user_id"), F.col("s.helpful_count").alias("helpful_count"),
+    # A request for its own month meets only counts that reach the board at that moment. Days
+    # with requests come first: each takes the counts that reach its lowest cutoff.
+    month_history = _monthly_history(r)
+    current = asof_lookup(board_cutoffs(month_history, k, cfg), ok.filter(own_month), ["year", "month"], ["cutoff"], cfg)
+    current = current.withColumn("day", day).withColumn("cutoff", F.greatest("cutoff", F.lit(1)))
+    days = current.groupBy("year", "month", "day").agg(F.min("cutoff").alias("lowest"))
+    # Each (user, month) count holds from its event until the user's next event in that month.
+    spans = count_spans(month_history, ["user_id", "year", "month"], cfg).select(
+        F.col("user_id").alias("ranked_user_id"), "year", "month", F.struct("ts", "seq").alias("_from"), "_until",
+        F.col("running_count").alias("helpful_count"),
+    )
+    until_day = calendar.day_of(F.col("_until.ts"), cfg.zone)
+    reaching = spans.join(days, ["year", "month"]).filter(
+        (F.col("helpful_count") >= F.col("lowest")) & (calendar.day_of(F.col("_from.ts"), cfg.zone) <= F.col("day"))
+        & (F.col("_until").isNull() | (F.col("day") <= until_day))
     )
+    asked = F.struct("ts", "seq")
+    live = current.join(reaching, ["year", "month", "day"]).filter(
+        (F.col("helpful_count") >= F.col("cutoff")) & (F.col("_from") < asked)
+        & (F.col("_until").isNull() | (asked < F.col("_until")))
+    ).withColumnRenamed("user_id", "requester")
     order = Window.partitionBy("seq").orderBy(F.col("helpful_count").desc(), F.col("ranked_user_id").asc())
     live_top = live.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k).select(
         "seq", "ts", "requester", "channel_id", "year", "month", (F.col("_rn") - 1).cast("int").alias("position"),

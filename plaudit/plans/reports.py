@@ -18,6 +18,9 @@ from plaudit.operators import ledger as ledger_ops
 from plaudit.operators import rankings
 from plaudit.plans.inputs import Recognition
 
+#: Leading characters of a user id that split the users of one count.
+_ID_HEAD = 5
+
 
 def _at(spark: SparkSession, folder: str, as_of: datetime | None, config: RecognitionConfig, home: bool = False) -> Recognition:
     return Recognition.from_folder(spark, folder, config, as_of or config.default_as_of, with_home_opens=home)
@@ -27,10 +30,8 @@ def _at(spark: SparkSession, folder: str, as_of: datetime | None, config: Recogn
 
 def top_users_with_stats_of(r: Recognition, only: tuple[int, int] | None = None) -> DataFrame:
     """Each month's top users with their all-time count (0 if none); ``only`` keeps one
-    (year, month), a filter Catalyst pushes below the counter's window."""
-    monthly = r.monthly_counts
-    if only is not None:
-        monthly = monthly.filter((F.col("year") == only[0]) & (F.col("month") == only[1]))
+    (year, month) and reads only that month for its counts."""
+    monthly = r.counts_of_month(*only) if only else r.monthly_counts
     top = rankings.top_k(monthly, ["year", "month"], "helpful_count", r.config.leaderboard_size)
     return top.join(r.all_time_counts, "user_id", "left").select(
         "year", "month", "position", "user_id", "helpful_count",
@@ -70,7 +71,7 @@ def stats_lookup_of(r: Recognition, users: DataFrame) -> DataFrame:
 
 def monthly_count_of(r: Recognition, users: DataFrame, year: int, month: int) -> DataFrame:
     ids = users.select("user_id").distinct()
-    counts = r.monthly_counts.filter((F.col("year") == year) & (F.col("month") == month))
+    counts = r.counts_of_month(year, month)
     return ids.join(counts.select("user_id", "helpful_count"), "user_id", "left").select(
         "user_id", F.lit(year).alias("year"), F.lit(month).alias("month"),
         F.coalesce(F.col("helpful_count"), F.lit(0).cast("long")).alias("helpful_count"),
@@ -78,8 +79,7 @@ def monthly_count_of(r: Recognition, users: DataFrame, year: int, month: int) ->
 
 
 def summary_of(r: Recognition, users: DataFrame, year: int, month: int) -> DataFrame:
-    month_counts = r.monthly_counts.filter((F.col("year") == year) & (F.col("month") == month))
-    ranks = rankings.rank_positive(month_counts, ["year", "month"], "helpful_count").select(
+    ranks = rankings.rank_positive(r.counts_of_month(year, month), ["year", "month"], "helpful_count").select(
         "user_id", F.col("rank").alias("monthly_rank")
     )
     stats = stats_lookup_of(r, users)
@@ -99,7 +99,7 @@ def audience_of(r: Recognition, week: date) -> DataFrame:
     """Users with a positive count in ``week`` whose DMs are on or unset, with a 0-based
     ``order_pos`` by count descending then user_id. Positions come from the number of larger
     counts plus the place among equal counts, so no single task orders the whole week."""
-    weekly = r.weekly_counts.filter((F.col("week_start") == F.lit(week)) & (F.col("weekly_count") > 0))
+    weekly = r.counts_of_week(week).filter("weekly_count > 0")
     eligible = weekly.join(r.current_settings, "user_id", "left").filter(
         F.coalesce(F.col("dm_enabled"), F.lit(True))
     ).select("user_id", "week_start", "weekly_count")
@@ -107,21 +107,22 @@ def audience_of(r: Recognition, week: date) -> DataFrame:
 
 
 def ordered_positions(rows: DataFrame, period: list[str], count_col: str) -> DataFrame:
-    """0-based position by count descending then user_id, per period."""
-    freq = rows.groupBy(*period, count_col).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy(*period).orderBy(F.col(count_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = freq.withColumn("_off", F.coalesce(F.sum("_n").over(above), F.lit(0))).drop("_n")
-    tie = Window.partitionBy(*period, count_col).orderBy("user_id")
-    return rows.join(offsets, [*period, count_col]).withColumn(
+    """0-based position by count descending then user_id, per period. Most users of a week can
+    share one count, so equal counts are ordered in groups of ids that begin alike."""
+    rows = rows.withColumn("_head", F.substring("user_id", 1, _ID_HEAD))
+    group = [*period, count_col, "_head"]
+    freq = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.partitionBy(*period).orderBy(F.col(count_col).desc(), "_head").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = freq.withColumn("_off", F.coalesce(F.sum("_n").over(ahead), F.lit(0))).drop("_n")
+    tie = Window.partitionBy(*group).orderBy("user_id")
+    return rows.join(offsets, group).withColumn(
         "position", (F.col("_off") + F.row_number().over(tie) - 1).cast("int")
-    ).drop("_off")
+    ).drop("_off", "_head")
 
 
 def digest_of(r: Recognition, week: date) -> DataFrame:
     audience = audience_of(r, week)
-    ranks = rankings.rank_positive(
-        r.weekly_counts.filter(F.col("week_start") == F.lit(week)), ["week_start"], "weekly_count"
-    ).select("user_id", F.col("rank").alias("weekly_rank"))
+    ranks = rankings.rank_positive(r.counts_of_week(week), ["week_start"], "weekly_count").select("user_id", F.col("rank").alias("weekly_rank"))
     stats = stats_lookup_of(r, audience)
     return audience.join(ranks, "user_id").join(stats, "user_id").select(
         "user_id", "week_start", "weekly_count", "weekly_rank", "current_streak", "all_time_count",

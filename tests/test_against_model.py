@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from model import replay, title
 from plaudit.config import RecognitionConfig
 from plaudit.plans.inputs import Recognition
+from plaudit.plans.point_in_time import answers_at_request_of
 from synthetic import frames, make_logs
 
 
@@ -66,3 +67,20 @@ def test_input_order_and_partitions_do_not_matter(spark, case):
     shuffled = Recognition(r.reactions.repartition(7), r.commands.repartition(3).orderBy(F.rand(1)), config=r.config)
     assert sorted(shuffled.message_counts.collect()) == sorted(r.message_counts.collect())
     assert sorted(shuffled.all_time_counts.collect()) == sorted(r.all_time_counts.collect())
+
+
+@pytest.mark.parametrize("size", [1, 3])
+def test_boards_at_requests(spark, size):
+    """Each request sees its month's counts as the events before it left them."""
+    reactions, commands = make_logs(5, 250, 250)
+    r = Recognition(*frames(spark, reactions, commands), config=RecognitionConfig(slice_seconds=1800, leaderboard_size=size))
+    got = {(x.seq, x.position): (x.ranked_user_id, x.helpful_count, x.title)
+           for x in answers_at_request_of(r).collect() if x.answer == "rows"}
+    want = {}
+    for request in r.leaderboard_requests.filter("status = 'ok'").collect():
+        at = next(c["ts"] for c in commands if c["seq"] == request.seq)
+        earlier = lambda rows: [x for x in rows if (x["ts"], x["seq"]) < (at, request.seq)]
+        m = replay(earlier(reactions), earlier(commands))
+        board = sorted((-n, user) for (user, *month), n in m.period["month"].items() if n and month == [request.year, request.month])
+        want |= {(request.seq, i): (user, -n, title(m.user[user])) for i, (n, user) in enumerate(board[:size])}
+    assert want and got == want

@@ -28,3 +28,12 @@ def test_counters_shuffle_the_log_once(spark, data_dir):
     plan = _plan(facts.message_counts(spark, f"{data_dir}/sf0.001"))
     assert "hashpartitioning(seq" not in plan
     assert "hashpartitioning(message_id" in plan
+
+
+@pytest.mark.parametrize("job", [reports.digest_audience, reports.user_monthly_count])
+def test_one_period_is_read_by_its_range(spark, data_dir, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "In(reaction" in line]  # those that count
+    assert scans and all("GreaterThanOrEqual(ts," in line for line in scans)
