@@ -19,6 +19,7 @@ from plaudit.operators import counters, rankings, streaks
 from plaudit.operators.asof import asof_lookup, asof_lookup_many
 from plaudit.plans.inputs import Recognition
 from plaudit.sources.logs import distinct_events, read_log
+from plaudit.sources.workspace import land
 
 _LAST = 9_223_372_036_854_775_807  # seq that sorts after every row with the same ts
 
@@ -196,9 +197,10 @@ def answers_at_request_of(r: Recognition) -> DataFrame:
 
     # A request for its own month meets only counts that reach the board at that moment. Days
     # with requests come first: each takes the counts that reach its lowest cutoff.
-    month_history = _monthly_history(r)
+    # What several steps read is written once.
+    month_history = land(_monthly_history(r), "month-history")
     current = asof_lookup(board_cutoffs(month_history, k, cfg), ok.filter(own_month), ["year", "month"], ["cutoff"], cfg)
-    current = current.withColumn("day", day).withColumn("cutoff", F.greatest("cutoff", F.lit(1)))
+    current = land(current.withColumn("day", day).withColumn("cutoff", F.greatest("cutoff", F.lit(1))), "board-requests")
     days = current.groupBy("year", "month", "day").agg(F.min("cutoff").alias("lowest"))
     # Each (user, month) count holds from its event until the user's next event in that month.
     spans = count_spans(month_history, ["user_id", "year", "month"], cfg).select(
