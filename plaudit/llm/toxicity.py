@@ -1,14 +1,16 @@
 """Toxicity of texts by how well two dictionaries compress them.
 
-Both Zstandard dictionaries hold the same ordinary text. One adds words that are typical of
-toxic texts, the other as much more ordinary text. A window that the first compresses better
-than the second holds something toxic. How often that happens, and how clearly, is turned into
+Both Zstandard dictionaries hold the same ordinary text. One adds words and starts of words that
+are typical of toxic texts, the other as many zeros. A window that the first compresses better
+than the second holds something toxic. Starts stand for whole families of compounds and
+inflected forms, of which each single word may be rare. How often that happens, and how clearly, is turned into
 a probability by weights calibrated on texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,11 +26,18 @@ WINDOW_BYTES = 96
 SAMPLE_TEXTS, SAMPLE_CHARS = 4_000, 20_000
 #: Share of the sample that makes the dictionaries; the rest calibrates.
 DICTIONARY_SHARE = 0.7
-ORDINARY_BYTES, EXCERPT_BYTES = 200_000, 700
-#: A typical word stands in this share of toxic texts, and so many times as often as in others.
-TYPICAL_SHARE, TYPICAL_RATIO = 0.03, 4
+#: With more ordinary text, more of what is toxic finds a match there too.
+ORDINARY_BYTES, EXCERPT_CHARS = 60_000, 700
+#: Characters of the starts of words that are counted; shorter words count whole.
+START_CHARS = range(4, 17)
+#: A typical start begins so many times as many words of a toxic text as of another, in at least
+#: so many toxic texts. No share of them is asked for, so those of a rare language count too.
+TYPICAL_RATIO, TYPICAL_TEXTS = 4, 5
+#: Least log-likelihood ratio of a typical start. Half of it would do if words fell independently,
+#: but they come in clusters.
+SURPRISE = 60
 #: Bytes saved in a window from which it counts towards each of the shares.
-STEPS = (3, 5, 7)
+STEPS = (1, 3, 5, 7)
 
 
 def _compressor(dictionary: bytes):
@@ -64,6 +73,36 @@ class ToxicityModel:
         return measured
 
 
+def _starts(text: str) -> Counter:
+    """How many distinct words of a text have each start."""
+    return Counter(start for word in set(text.lower().split()) for start in {word[:k] for k in START_CHARS})
+
+
+def _typical(counts: Iterable[tuple[str, int, int]], n_toxic: int, n_clean: int) -> list[str]:
+    """The typical ones of (start, words in toxic texts, words in others), the most typical last."""
+    found = {}
+    for start, toxic, clean in counts:
+        here, there, all_in_all = toxic / n_toxic, (clean + 0.5) / n_clean, (toxic + clean + 0.5) / (n_toxic + n_clean)
+        surprise = 2 * (toxic * math.log(here / all_in_all) + (clean + 0.5) * math.log(there / all_in_all))
+        if here > TYPICAL_RATIO * there and surprise >= SURPRISE:
+            found[start] = here * math.log(here / there), toxic
+    continued = Counter()  # most words that a longer typical start has
+    for start, (_, words) in found.items():
+        for k in range(1, len(start)):
+            continued[start[:k]] = max(continued[start[:k]], words)
+    return sorted((start for start in found if continued[start] < 0.9 * found[start][1]), key=lambda start: (found[start], start))
+
+
+def _dictionaries(typical: list[str], excerpts: Iterable[str]) -> ToxicityModel:
+    """A model without weights. What is typical of toxic texts is left out of the ordinary text."""
+    words = f" {' '.join(typical)} ".encode()
+    short, long = [{start for start in typical if (len(start) < START_CHARS[0]) == is_short} for is_short in (True, False)]
+    inside = re.compile("|".join(map(re.escape, sorted(long))) or "(?!)")
+    ordinary = " ".join(word for text in excerpts for word in text.lower().split() if word not in short and not inside.search(word))
+    text = ordinary.encode()[:ORDINARY_BYTES] + b" " * 8
+    return ToxicityModel(text + bytes(len(words)), text + words)
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ids have a label ``toxic`` of 0 or 1 in ``labels``;
     nulls are ignored. SAMPLE_TEXTS ids of each label are picked by hash, and only their texts
@@ -76,20 +115,20 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> ToxicityM
     found = texts.join(F.broadcast(sample[0].union(sample[1])), id_col).orderBy(order, "text").limit(2 * SAMPLE_TEXTS).collect()
     picked = [[row for row in found if row.toxic == label] for label in (0, 1)]
     cuts = [math.ceil(len(part) * DICTIONARY_SHARE) for part in picked]
-    clean, toxic = [[row.text.encode().lower() for row in part[:cut]] for part, cut in zip(picked, cuts)]
+    clean, toxic = [[row.text for row in part[:cut]] for part, cut in zip(picked, cuts)]
     if not clean or not toxic:
         return ToxicityModel(b" " * 8, b" " * 8, (0.0,) * (4 + len(STEPS)))
 
-    counts = [Counter(word for text in texts for word in set(text.split())) for texts in (clean, toxic)]
-    other = lambda word: (counts[0][word] + 0.5) / len(clean)
-    excess = {w: n / len(toxic) * math.log(n / len(toxic) / other(w)) for w, n in counts[1].items()
-              if n >= TYPICAL_SHARE * len(toxic) and n / len(toxic) > TYPICAL_RATIO * other(w)}
-    typical = sorted(excess, key=lambda w: (excess[w], w))
-    words = b" " + b" ".join(typical) + b" "
-    known = set(typical)
-    text = b" ".join(t[:EXCERPT_BYTES] for t in clean if known.isdisjoint(t.split())) + b" " * 8
-    size = min(ORDINARY_BYTES, max(len(text) - len(words), len(text) // 2))
-    model = ToxicityModel(text[: size + len(words)], text[:size] + words)
+    texts_with, counts = Counter(), [Counter(), Counter()]
+    for text in toxic:
+        starts = _starts(text)
+        texts_with.update(starts.keys())
+        counts[1].update(starts)
+    often = {start for start, n in texts_with.items() if n >= TYPICAL_TEXTS}
+    for text in clean:
+        counts[0].update({start: n for start, n in _starts(text).items() if start in often})
+    typical = _typical(((start, counts[1][start], counts[0][start]) for start in often), len(toxic), len(clean))
+    model = _dictionaries(typical, (text[:EXCERPT_CHARS] for text in clean))
 
     rest = [(row.text, row.toxic) for part, cut in zip(picked, cuts) for row in part[cut:]]
     # Either label weighs as much as it has rows in all, not in the sample.
