@@ -20,10 +20,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 WINDOW_BYTES = 96
-#: Labelled texts learnt from at most, of each label, and characters read of each of them.
-SAMPLE_TEXTS, SAMPLE_CHARS = 4_000, 20_000
+#: Labelled texts learnt from at most, of each label.
+SAMPLE_TEXTS = 4_000
 #: Share of the sample that makes the dictionaries; the rest calibrates.
 DICTIONARY_SHARE = 0.7
 #: With more ordinary text, more of what is toxic finds a match there too.
@@ -78,6 +79,29 @@ def _starts(text: str) -> Counter:
     return Counter(start for word in set(text.lower().split()) for start in {word[:k] for k in START_CHARS})
 
 
+def _count_starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each start the toxic texts that have it, and its words in toxic and in other texts."""
+    for batch in batches:
+        texts, words = Counter(), (Counter(), Counter())
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+            starts = _starts(text.as_py())
+            words[toxic].update(starts)
+            texts.update(starts.keys() if toxic else ())
+        found = list(words[0].keys() | words[1].keys())
+        columns = [pa.array([count[start] for start in found], pa.int64()) for count in (texts, words[1], words[0])]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), *columns], ["start", "texts", "toxic", "clean"])
+
+
+def _measures(model: ToxicityModel):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measure = model.measure()
+        for batch in batches:
+            values = pa.array([measure(text.as_py()).tolist() for text in batch.column("text")], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), values], ["toxic", "measures"])
+
+    return run
+
+
 def _typical(counts: Iterable[tuple[str, int, int]], n_toxic: int, n_clean: int) -> list[str]:
     """The typical ones of (start, words in toxic texts, words in others), the most typical last."""
     found = {}
@@ -105,36 +129,39 @@ def _dictionaries(typical: list[str], excerpts: Iterable[str]) -> ToxicityModel:
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ids have a label ``toxic`` of 0 or 1 in ``labels``;
-    nulls are ignored. SAMPLE_TEXTS ids of each label are picked by hash, and only their texts
-    reach the driver. Without texts of both labels every score is one half."""
+    nulls are ignored. SAMPLE_TEXTS ids of each label are picked by hash. Their whole texts are
+    read on the executors; counts, measures and short excerpts reach the driver. Without texts of both labels every score is one half."""
     rows = labels.where("toxic IN (0, 1)").select(id_col, "toxic")
     order = F.xxhash64(id_col)
     sample = [rows.where(F.col("toxic") == label).orderBy(order, id_col).limit(SAMPLE_TEXTS) for label in (0, 1)]
     # At most twice SAMPLE_TEXTS short rows, so they can be sent to every executor.
-    texts = docs.where("text IS NOT NULL").select(id_col, F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    found = texts.join(F.broadcast(sample[0].union(sample[1])), id_col).orderBy(order, "text").limit(2 * SAMPLE_TEXTS).collect()
+    texts = docs.where("text IS NOT NULL").select(id_col, "text")
+    excerpts = texts.withColumn("text", F.substring("text", 1, EXCERPT_CHARS))
+    found = excerpts.join(F.broadcast(sample[0].union(sample[1])), id_col).orderBy(order, "text").limit(2 * SAMPLE_TEXTS).collect()
     picked = [[row for row in found if row.toxic == label] for label in (0, 1)]
     cuts = [math.ceil(len(part) * DICTIONARY_SHARE) for part in picked]
-    clean, toxic = [[row.text for row in part[:cut]] for part, cut in zip(picked, cuts)]
+    clean, toxic = [part[:cut] for part, cut in zip(picked, cuts)]
     if not clean or not toxic:
         return ToxicityModel(b" " * 8, b" " * 8, (0.0,) * (4 + len(STEPS)))
 
-    texts_with, counts = Counter(), [Counter(), Counter()]
-    for text in toxic:
-        starts = _starts(text)
-        texts_with.update(starts.keys())
-        counts[1].update(starts)
-    often = {start for start, n in texts_with.items() if n >= TYPICAL_TEXTS}
-    for text in clean:
-        counts[0].update({start: n for start, n in _starts(text).items() if start in often})
-    typical = _typical(((start, counts[1][start], counts[0][start]) for start in often), len(toxic), len(clean))
-    model = _dictionaries(typical, (text[:EXCERPT_CHARS] for text in clean))
-
-    rest = [(row.text, row.toxic) for part, cut in zip(picked, cuts) for row in part[cut:]]
+    def whole(part: Iterable) -> DataFrame:
+        ids = docs.sparkSession.createDataFrame(sorted({(row[id_col], int(row.toxic)) for row in part}), ids_schema)
+        return texts.join(F.broadcast(ids), id_col).select("text", "toxic")
+
+    ids_schema = StructType([docs.schema[id_col], StructField("toxic", IntegerType())])
+    counts = whole(clean + toxic).mapInArrow(_count_starts, "start string, texts long, toxic long, clean long")
+    counts = counts.groupBy("start").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
+    often = counts.where((F.col("texts") >= TYPICAL_TEXTS) & (F.col("toxic") / len(toxic) > TYPICAL_RATIO * F.col("clean") / len(clean)))
+    typical = _typical(often.select("start", "toxic", "clean").collect(), len(toxic), len(clean))
+    model = _dictionaries(typical, (row.text for row in clean))
+
+    learnt = {row[id_col] for row in clean + toxic}
+    rest = [row for part, cut in zip(picked, cuts) for row in part[cut:] if row[id_col] not in learnt]
+    measured = whole(rest).mapInArrow(_measures(model), "toxic int, measures array<double>").limit(2 * SAMPLE_TEXTS).collect() if rest else []
+    rest = sorted((row.measures, row.toxic) for row in measured)
     # Either label weighs as much as it has rows in all, not in the sample.
     shares = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    measure = model.measure()
-    values, labels = np.array([measure(t) for t, _ in rest]).reshape(len(rest), -1), np.array([y for _, y in rest])
+    values, labels = np.array([x for x, _ in rest]).reshape(len(rest), -1), np.array([y for _, y in rest])
     weights = np.array([shares[y] / max(1, (labels == y).sum()) for y in labels])
     return ToxicityModel(model.ordinary, model.toxic, tuple(_logistic(values, labels, weights / weights.mean()).tolist() if len(rest) else (0.0,) * (4 + len(STEPS))))
 
