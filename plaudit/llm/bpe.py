@@ -11,17 +11,19 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-#: So many words, texts between spaces and pairs of tokens are remembered by a worker, the first ones.
-REMEMBERED = 300_000
+#: So many words, texts between spaces and pairs of tokens are remembered by a worker, the first
+#: ones, and only those of so many letters, as a worker keeps them in memory while it lives.
+REMEMBERED, LETTERS = 60_000, 40
 #: Rows and tokens handled at once, to bound memory.
 ROWS, TOKENS = 256, 1 << 17
 
@@ -150,7 +152,7 @@ class WordBpe:
         """The ids of a text without white space."""
         words = self._split.findall(chunk)
         found = b"".join([self._words.get(word) or self._word(word) for word in words])
-        if len(words) != 1 and len(self._chunks) < REMEMBERED:
+        if len(words) != 1 and len(self._chunks) < REMEMBERED and len(chunk) <= LETTERS:
             self._chunks[chunk] = found
         return found
 
@@ -158,7 +160,7 @@ class WordBpe:
         codes = word.encode().decode("latin-1")
         tokens = self._tokens(codes[:-1] + chr(ord(codes[-1]) + 256))
         found = np.array([self._id[n] for n in tokens], np.uint32).tobytes()
-        if len(self._words) < REMEMBERED:
+        if len(self._words) < REMEMBERED and len(word) <= LETTERS:
             self._words[word] = found
         return found
 
@@ -217,28 +219,27 @@ def _model(definition: str) -> WordBpe:
     return _loaded[key]
 
 
-def _mapped(frame: DataFrame, column: str, name: str, kind: pa.DataType, convert) -> DataFrame:
-    """``frame`` with ``column`` replaced by the converted column ``name``."""
-    others = [c for c in frame.columns if c != column]
+def replace_column(frame: DataFrame, column: str, name: str, kind: pa.DataType, convert: Callable, rows: int = ROWS) -> DataFrame:
+    """``frame`` with ``column`` replaced by column ``name`` of type ``kind``, which also takes the
+    place of an earlier column of that name. ``convert`` is given up to ``rows`` values as an array."""
+    others = [c for c in frame.columns if c not in (column, name)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), ROWS):
-                part = batch.slice(i, ROWS)
-                done = pa.array([convert(x.as_py()) for x in part.column(column)], kind)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), done], [*others, name])
+            for i in range(0, len(batch), rows):
+                part = batch.slice(i, rows)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), convert(part.column(column))], [*others, name])
 
-    schema = frame.select(*others, F.lit(None).cast("string" if kind == pa.string() else "binary").alias(name)).schema
-    return frame.mapInArrow(run, schema)
+    return frame.mapInArrow(run, StructType([*(frame.schema[c] for c in others), StructField(name, from_arrow_type(kind))]))
 
 
 def encode_texts(texts: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
     """``texts`` with the text replaced by ``ids``: its tokens as little-endian unsigned 32-bit
     integers. A null text has no tokens, like an empty one. Other columns stay."""
-    return _mapped(texts, text_col, "ids", pa.binary(), lambda text: _model(definition).encode(text or ""))
+    return replace_column(texts, text_col, "ids", pa.binary(), lambda texts: pa.array([_model(definition).encode(text.as_py() or "") for text in texts], pa.binary()))
 
 
 def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with the ids replaced by ``text``: the tokens' texts separated by spaces, as
     a tokenizer without a decoder gives them. Null ids give an empty text. Other columns stay."""
-    return _mapped(encoded, ids_col, "text", pa.string(), lambda ids: _model(definition).decode(ids or b"").decode())
+    return replace_column(encoded, ids_col, "text", pa.string(), lambda column: pa.array([_model(definition).decode(ids.as_py() or b"").decode() for ids in column], pa.string()))

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import bpe, near_texts, near_vectors, passages, quality, repeats, secrets, toxicity, warc
+from plaudit.llm import bpe, near_texts, near_vectors, passages, quality, repeats, secrets, sentence_pieces, toxicity, warc
 from plaudit.sources.workspace import land, work_folder
 
 
@@ -30,6 +30,16 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     return bpe.decode_ids(digests, definition).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def piece_digests(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode every document as pieces, decode it again, and list digests of both. ``model`` is a
+    file, by default piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
+    pieces = Path(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+    encoded = sentence_pieces.encode_texts(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), pieces)
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return sentence_pieces.decode_ids(digests, pieces).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return near_vectors.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
