@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import bpe, near_texts, near_vectors, passages, quality, repeats, secrets, sentence_pieces, toxicity, warc
+from plaudit.llm import bpe, near_texts, near_vectors, passages, quality, repeats, secrets, sentence_pieces, toxicity, warc, whitening
 from plaudit.sources.workspace import land, work_folder
 
 
@@ -100,3 +100,13 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
                        (F.col("n_near") - F.size("items")).cast("long").alias("n_near_items"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 16) -> DataFrame:
+    """Whiten all embeddings; a row for every component of a vector. Entries count in steps of a
+    64th, moved up to be positive, so that sums are exact."""
+    points = whitening.fixed_point(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding", steps=64, zero=1_000_000)
+    rows = whitening.whiten(points, "vec_id", "embedding", components)
+    return rows.select("vec_id", F.posexplode("whitened").alias("place", "whitened"), "explained", "n", "deviation", "identity_error").select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.col("explained")[F.col("place")].alias("explained"), "identity_error")
