@@ -33,11 +33,18 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0))
 
 
-def item_windows(items: DataFrame, width: int) -> DataFrame:
-    """(item_id, terms, size, window) for every window of an item; fewer words make one window."""
+def item_words(items: DataFrame, width: int) -> DataFrame:
+    """(item_id, terms, size): the words of every item that has any, and how many make a window;
+    an item of fewer words than ``width`` is one window."""
     split = items.select("item_id", words(F.col("text")).alias("terms")).where(F.size("terms") > 0)
-    split = split.withColumn("size", F.least(F.size("terms"), F.lit(width)))
-    return split.select("*", F.explode(F.sequence(F.lit(0), F.size("terms") - F.col("size"))).alias("window"))
+    return split.withColumn("size", F.least(F.size("terms"), F.lit(width)))
+
+
+def item_windows(split: DataFrame) -> DataFrame:
+    """(item_id, window, terms) for every window of an item, with its own words only."""
+    starts = F.sequence(F.lit(0), F.size("terms") - F.col("size"))
+    cut = F.transform(starts, lambda at: F.struct(at.alias("window"), F.slice("terms", at + 1, F.col("size")).alias("terms")))
+    return split.select("item_id", F.explode(cut).alias("cut")).select("item_id", "cut.window", "cut.terms")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,22 +54,24 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col
     ``items`` has item_id and text. An exact passage is a window of an item, word for word. A
     proximity match has the window's rarest words in place and NEAR_SHARE of its words within
     SLOP words of it. Null and empty texts have no words; items without words match nothing.
-    Rows that share an id, or have none, are each compared on their own.
+    Rows that share an id, or have none, are each compared on their own. Other columns stay, but
+    ones named like the new ones are replaced.
     """
-    items = items.select("item_id", "text")
+    items, docs = items.select("item_id", "text"), docs.drop("n_words", "passages")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     small = F.broadcast if size <= BROADCAST_BYTES else lambda frame: frame
-    windows = land(item_windows(items, width), "windows")
+    split = land(item_words(items, width), "items")
+    windows = land(item_windows(split), "windows")
     # Texts are split once; two texts under one id are told apart by their hash.
     version = F.xxhash64(text_col)
     texts = land(docs.select(F.col(id_col).alias("id"), version.alias("version"), words(F.col(text_col)).alias("words")), "words")
 
     # How often each benchmark word stands in the corpus.
-    terms = windows.select(F.explode("terms").alias("word")).distinct()
+    terms = split.select(F.explode("terms").alias("word")).distinct()
     seen = texts.select(F.explode("words").alias("word")).join(small(terms), "word").groupBy("word").count()
 
     # The rarest words of every window that the corpus has at all, with their offset in it.
-    placed = windows.select("item_id", "window", F.posexplode(F.slice("terms", F.col("window") + 1, F.col("size"))).alias("offset", "word"))
+    placed = windows.select("item_id", "window", F.posexplode("terms").alias("offset", "word"))
     first = placed.groupBy("item_id", "window", "word").agg(F.min("offset").alias("offset"))
     rare = first.join(land(seen, "frequencies"), "word").groupBy("item_id", "window").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("count", "word", "offset"))), 1, ANCHORS).alias("rarest"))
@@ -76,9 +85,11 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col
     hits = starts.groupBy("id", "item_id", "window", "start", "asked").agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("met"))
     aligned = hits.where("met = shiftleft(1, asked) - 1").groupBy("id", "item_id", (F.col("start") - F.col("window")).alias("shift"))
     aligned = aligned.agg(F.collect_set("window").alias("windows"))
-    texts_of_items = windows.where("window = 0").select("item_id", "terms", "size").distinct()
-    proposed = aligned.join(small(texts_of_items), "item_id").groupBy("id").agg(
-        F.collect_list(F.struct("item_id", "terms", "size", "shift", "windows")).alias("proposed"))
+    # Of an item, a text gets the words from the first to the last window proposed for it.
+    base = F.array_min("windows")
+    needed = F.slice("terms", base + 1, F.array_max("windows") - base + F.col("size"))
+    proposed = aligned.join(small(split.distinct()), "item_id").groupBy("id").agg(
+        F.collect_list(F.struct("item_id", needed.alias("terms"), "size", base.alias("base"), "shift", "windows")).alias("proposed"))
 
     # Merged whatever the size, so that a plan tried on a little data is the one for much.
     proposed = land(proposed, "proposed").withColumnRenamed("id", "found_id").hint("merge")
@@ -98,7 +109,7 @@ def _verified(text: Column, proposed: Column) -> Column:
     def windows_of(item: Column) -> Column:
         def passage(window: Column) -> Column:
             start = item["shift"] + window
-            asked = F.slice(item["terms"], window + 1, item["size"])
+            asked = F.slice(item["terms"], window - item["base"] + 1, item["size"])
             around = F.slice(text, F.greatest(start + 1 - SLOP, F.lit(1)), item["size"] + 2 * SLOP)
             near = F.size(F.array_intersect(asked, around)) >= NEAR_SHARE * F.size(F.array_distinct(asked))
             exact = F.slice(text, start + 1, item["size"]) == asked

@@ -41,8 +41,9 @@ def _statistics(hashes: np.ndarray, text: bytes) -> list[float]:
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the text replaced by STATISTICS of all of it. Null counts as empty."""
-    others = [c for c in docs.columns if c != text_col]
+    """``docs`` with the text replaced by STATISTICS of all of it. Null counts as empty. Repeated
+    rows stay, and so do other columns, unless they are named like a statistic."""
+    others = [c for c in docs.columns if c != text_col and c not in STATISTICS]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

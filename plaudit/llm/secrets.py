@@ -147,7 +147,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     Places count code points, the end is exclusive. Matches of one rule are the leftmost ones
     that don't overlap; those that fail its length are dropped, not tried again. A null or
     empty text has no spans. Rows that share an id, or have none, are each searched on their own.
+    Other columns stay, but one named ``spans`` is replaced.
     """
+    docs = docs.drop("spans")
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     asked = sorted({t for query in queries.values() for choices in query for trigrams in choices for t in trigrams})
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))

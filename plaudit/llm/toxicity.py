@@ -178,7 +178,9 @@ def _logistic(values: np.ndarray, labels: np.ndarray, rows: np.ndarray, ridge: f
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with the probability to be toxic. The whole text counts; null counts as empty."""
+    """``docs`` with the probability to be toxic. The whole text counts; null counts as empty.
+    Every row is scored, repeated ones too; an earlier column ``score_col`` is replaced."""
+    docs = docs.drop(score_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
