@@ -262,13 +262,17 @@ STATE_PARTITIONS = {
 
 
 def write_state_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
-    """Write each state table under ``out_dir``, partitioned by period where it has one.
+    """Write each state table under ``out_dir``, partitioned by period where it has one. Rows are
+    dealt by period and user first, so a task writes few periods and a large one has several tasks.
 
     Never point ``out_dir`` at the folder the tables were read from."""
     for name, df in tables.items():
+        periods = STATE_PARTITIONS[name]
+        if periods:
+            df = df.repartitionByRange(*periods, "user_id")
         writer = df.write.mode(mode)
-        if STATE_PARTITIONS[name]:
-            writer = writer.partitionBy(*STATE_PARTITIONS[name])
+        if periods:
+            writer = writer.partitionBy(*periods)
         writer.parquet(f"{out_dir.rstrip('/')}/{name}")
 
 

@@ -123,4 +123,16 @@ streaks AS (
   SELECT user_id, CAST(arg_max(len, end_day) AS BIGINT) AS current_streak, CAST(MAX(len) AS BIGINT) AS longest_streak,
          MAX(end_day) AS last_reaction_date
   FROM runs GROUP BY user_id
+),
+-- Credits that stand: reactions without later deliveries whose last change is an add, and kudos.
+first_tracked AS (
+  SELECT * FROM tracked WHERE seq IN (SELECT MIN(seq) FROM r GROUP BY event_id)
+),
+given AS (
+  SELECT giver, receiver, CAST(SUM(k) AS BIGINT) AS kudos, CAST(SUM(1 - k) AS BIGINT) AS reactions, COUNT(*) AS n FROM (
+    SELECT actor_id AS giver, author_id AS receiver, 0 AS k
+    FROM (SELECT * FROM first_tracked QUALIFY ROW_NUMBER() OVER (PARTITION BY message_id, actor_id, reaction ORDER BY ts DESC, seq DESC) = 1)
+    WHERE type = 'reaction_added' AND author_id <> '' AND author_id <> actor_id
+    UNION ALL SELECT sender_id, recipient_id, 1 FROM kudos)
+  GROUP BY giver, receiver
 )
