@@ -175,3 +175,19 @@ class Recognition:
     @cached_property
     def dm_gate(self) -> DataFrame:
         return settings.dm_gate(self.threshold_crossings, self.settings_history, self.config)
+
+
+_FACTS = ("adds", "removals", "kudos", "settings_actions")
+
+
+def land_facts(r: Recognition, out_dir: str) -> Recognition:
+    """Write the shared facts once and return a Recognition that reads them back."""
+    spark = r.reactions.sparkSession
+    for name in _FACTS:
+        getattr(r, name).write.mode("overwrite").parquet(f"{out_dir}/facts/{name}")
+    landed = Recognition(r.reactions, r.commands, r.home_opens, r.config, r.as_of)
+    for name in _FACTS:
+        landed.__dict__[name] = spark.read.parquet(f"{out_dir}/facts/{name}")
+    landed.__dict__["counted_adds"] = landed.adds
+    landed.__dict__["counted_removals"] = landed.removals
+    return landed

@@ -16,27 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.config import DEFAULT, RecognitionConfig
-from plaudit.plans import alerts
-from plaudit.plans.inputs import Recognition
+from plaudit.plans import alerts, outbox
+from plaudit.plans.inputs import Recognition, land_facts
 from plaudit.plans.seeded import STATE_PARTITIONS, Seeded, write_state_tables
 from plaudit.sources.workspace import work_folder
 
-_FACTS = ("adds", "removals", "kudos", "settings_actions")
-
-
-def land_facts(r: Recognition, out_dir: str) -> Recognition:
-    """Write the shared facts once and return a Recognition that reads them back."""
-    spark = r.reactions.sparkSession
-    for name in _FACTS:
-        getattr(r, name).write.mode("overwrite").parquet(f"{out_dir}/facts/{name}")
-    landed = Recognition(r.reactions, r.commands, r.home_opens, r.config, r.as_of)
-    for name in _FACTS:
-        landed.__dict__[name] = spark.read.parquet(f"{out_dir}/facts/{name}")
-    landed.__dict__["counted_adds"] = landed.adds
-    landed.__dict__["counted_removals"] = landed.removals
-    return landed
-
-
 def manifest(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """One row per written table with its row count, read back from the files."""
     parts = [
@@ -85,7 +69,7 @@ def recognition_refresh(spark: SparkSession, folder: str, as_of: datetime | None
     out_dir = out_dir or work_folder(spark, "refresh")
     r = land_facts(Recognition.from_folder(spark, folder, config, as_of), out_dir)
     write_state_tables(full_tables(r), out_dir)
-    alerts.append_outbox(alerts.outbox_of(r, as_of), f"{out_dir}/outbox")
+    outbox.append(alerts.outbox_of(r, as_of), f"{out_dir}/outbox")
     return manifest(spark, out_dir, [*STATE_PARTITIONS, "outbox"])
 
 

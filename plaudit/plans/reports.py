@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.config import DEFAULT, RecognitionConfig
 from plaudit.functions import calendar, labels
 from plaudit.operators import ledger as ledger_ops
 from plaudit.operators import rankings
+from plaudit.plans import outbox
 from plaudit.plans.inputs import Recognition
-
-#: Leading characters of a user id that split the users of one count.
-_ID_HEAD = 5
+from plaudit.sources.workspace import land_numbered
 
 
 def _at(spark: SparkSession, folder: str, as_of: datetime | None, config: RecognitionConfig, home: bool = False) -> Recognition:
@@ -95,29 +94,27 @@ def summary_of(r: Recognition, users: DataFrame, year: int, month: int) -> DataF
     )
 
 
-def audience_of(r: Recognition, week: date) -> DataFrame:
-    """Users with a positive count in ``week`` whose DMs are on or unset, with a 0-based
-    ``order_pos`` by count descending then user_id. Positions come from the number of larger
-    counts plus the place among equal counts, so no single task orders the whole week."""
+def eligible_of(r: Recognition, week: date) -> DataFrame:
+    """Users with a positive count in ``week`` whose DMs are on or unset."""
     weekly = r.counts_of_week(week).filter("weekly_count > 0")
-    eligible = weekly.join(r.current_settings, "user_id", "left").filter(
+    return weekly.join(r.current_settings, "user_id", "left").filter(
         F.coalesce(F.col("dm_enabled"), F.lit(True))
     ).select("user_id", "week_start", "weekly_count")
-    return ordered_positions(eligible, ["week_start"], "weekly_count").withColumnRenamed("position", "order_pos")
+
+
+def audience_of(r: Recognition, week: date) -> DataFrame:
+    """The eligible users of ``week`` with a 0-based ``order_pos`` by count descending then
+    user_id."""
+    return ordered_positions(eligible_of(r, week), ["week_start"], "weekly_count").withColumnRenamed("position", "order_pos")
 
 
 def ordered_positions(rows: DataFrame, period: list[str], count_col: str) -> DataFrame:
-    """0-based position by count descending then user_id, per period. Most users of a week can
-    share one count, so equal counts are ordered in groups of ids that begin alike."""
-    rows = rows.withColumn("_head", F.substring("user_id", 1, _ID_HEAD))
-    group = [*period, count_col, "_head"]
-    freq = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.partitionBy(*period).orderBy(F.col(count_col).desc(), "_head").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = freq.withColumn("_off", F.coalesce(F.sum("_n").over(ahead), F.lit(0))).drop("_n")
-    tie = Window.partitionBy(*group).orderBy("user_id")
-    return rows.join(offsets, group).withColumn(
-        "position", (F.col("_off") + F.row_number().over(tie) - 1).cast("int")
-    ).drop("_off", "_head")
+    """0-based position by count descending then user_id, per period. Rows are sorted in ranges
+    and numbered from how many each task wrote, so none orders a whole period, even if most of
+    its users share one count."""
+    numbered = land_numbered(rows.orderBy(*period, F.desc(count_col), "user_id"), "_number")
+    first = numbered.groupBy(*period).agg(F.min("_number").alias("_first"))
+    return numbered.join(first, period).withColumn("position", (F.col("_number") - F.col("_first")).cast("int")).drop("_number", "_first")
 
 
 def digest_of(r: Recognition, week: date) -> DataFrame:
@@ -144,15 +141,17 @@ def leaderboard(spark: SparkSession, folder: str, as_of: datetime | None = None,
 
 
 def monthly_report(spark: SparkSession, folder: str, as_of: datetime | None = None,
-                   channel: str | None = None, config: RecognitionConfig = DEFAULT) -> DataFrame:
-    """Leaderboard of the month before ``as_of``, addressed to the leaderboard channel."""
+                   channel: str | None = None, config: RecognitionConfig = DEFAULT, outbox_dir: str | None = None) -> DataFrame:
+    """Leaderboard of the month before ``as_of``, addressed to the leaderboard channel. Its post
+    is added to the outbox once, if it has rows."""
     as_of = as_of or config.default_as_of
     r = _at(spark, folder, as_of, config)
     year, month = calendar.previous_month(as_of, config.zone)
-    rows = leaderboard_of(r, (year, month))
+    channel = channel or config.leaderboard_channel
+    rows = outbox.post(leaderboard_of(r, (year, month)), lambda board: outbox.board_messages(board, as_of, channel), outbox_dir)
     return rows.select(
         "year", "month", "position", "user_id", "helpful_count", "title", "medal",
-        F.lit(channel or config.leaderboard_channel).alias("target_channel"),
+        F.lit(channel).alias("target_channel"),
     )
 
 
@@ -244,10 +243,12 @@ def digest_audience(spark: SparkSession, folder: str, as_of: datetime | None = N
 
 
 def weekly_digest(spark: SparkSession, folder: str, as_of: datetime | None = None,
-                  config: RecognitionConfig = DEFAULT) -> DataFrame:
-    """Last week's count and rank, current streak, title and total for each eligible user."""
+                  config: RecognitionConfig = DEFAULT, outbox_dir: str | None = None) -> DataFrame:
+    """Last week's count and rank, current streak, title and total for each eligible user. Their
+    messages are added to the outbox once."""
     as_of = as_of or config.default_as_of
-    return digest_of(_at(spark, folder, as_of, config), calendar.previous_monday(as_of, config.zone))
+    digest = digest_of(_at(spark, folder, as_of, config), calendar.previous_monday(as_of, config.zone))
+    return outbox.post(digest, lambda rows: outbox.digest_messages(rows, as_of), outbox_dir)
 
 
 def report_periods(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:

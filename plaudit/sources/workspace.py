@@ -6,7 +6,8 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -30,6 +31,16 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def land_numbered(df: DataFrame, column: str) -> DataFrame:
+    """Write ``df`` like ``land`` and number its rows from 0 in their present order."""
+    written = land(df.withColumn("_mark", F.monotonically_increasing_id()), "numbered")
+    task, place = F.shiftright("_mark", 33), F.col("_mark").bitwiseAND((1 << 33) - 1)
+    before = F.sum("count").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each task that wrote, so it can be sent to every executor.
+    starts = written.groupBy(task.alias("_task")).count().select("_task", F.coalesce(before, F.lit(0)).alias("_start"))
+    return written.withColumn("_task", task).join(F.broadcast(starts), "_task").select(*df.columns, (F.col("_start") + place).alias(column))
+
+
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, empty if nothing was written there yet. Any other failure to read
     it is raised, as taking it for an empty table would repeat or leak what it holds back."""

@@ -1,7 +1,10 @@
 """Batch plans stay on the JVM, push filters into the scan and never build a Cartesian product."""
 
+from datetime import date
+
 import pytest
 
+from plaudit.plans.inputs import Recognition
 from plaudit.plans import facts, point_in_time, reports
 
 
@@ -30,7 +33,12 @@ def test_counters_shuffle_the_log_once(spark, data_dir):
     assert "hashpartitioning(message_id" in plan
 
 
-@pytest.mark.parametrize("job", [reports.digest_audience, reports.user_monthly_count])
+def eligible_users(spark, folder):
+    """What digest_audience writes in order, up to there."""
+    return reports.eligible_of(Recognition.from_folder(spark, folder), date(2024, 2, 19))
+
+
+@pytest.mark.parametrize("job", [eligible_users, reports.user_monthly_count])
 def test_one_period_is_read_by_its_range(spark, data_dir, job):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))

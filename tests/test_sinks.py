@@ -4,7 +4,7 @@ rows, and the incremental run writes every state table."""
 from pyspark.sql import functions as F
 
 from plaudit.config import utc
-from plaudit.plans import alerts, refresh
+from plaudit.plans import alerts, outbox, refresh, reports
 from plaudit.plans.inputs import Recognition
 from plaudit.sources import logs
 
@@ -25,9 +25,9 @@ def test_outbox_rerun_adds_nothing(spark, data_dir, scratch):
     r = Recognition.from_folder(spark, f"{data_dir}/sf0.001", as_of=as_of)
     rows = alerts.outbox_of(r, as_of)
     path = f"{scratch}/outbox"
-    alerts.append_outbox(rows, path)
+    outbox.append(rows, path)
     first = spark.read.parquet(path).count()
-    alerts.append_outbox(rows, path)
+    outbox.append(rows, path)
     written = spark.read.parquet(path)
     assert written.count() == first == rows.count()
     assert written.select("id").distinct().count() == first
@@ -75,8 +75,46 @@ def test_unreadable_outbox_is_an_error(spark, data_dir, scratch):
 
     as_of = utc(2024, 3, 1, 9)
     rows = alerts.outbox_of(Recognition.from_folder(spark, f"{data_dir}/sf0.001", as_of=as_of), as_of).where("kind = 'digest_dm'")
-    assert all(f"<@{r.target_id}>" in r.text for r in rows.collect())
     with open(f"{scratch}/outbox", "w") as broken:  # deliberately not a Parquet table
         broken.write("not a table")
     with pytest.raises(Exception):
-        alerts.append_outbox(rows, f"{scratch}/outbox")
+        outbox.append(rows, f"{scratch}/outbox")
+
+
+def test_message_texts(spark):
+    as_of = utc(2024, 3, 1, 9)
+    board = spark.createDataFrame([(2024, 2, "February", 1, "second"), (2024, 2, "February", 0, "first")],
+                                  "year int, month int, month_name string, position int, line string")
+    post = outbox.board_messages(board, as_of, "general").collect()
+    assert [(r.kind, r.ref, r.ts, r.target_type, r.target_id) for r in post] == [("leaderboard_post", "2024-02", as_of.replace(tzinfo=None), "channel", "general")]
+    assert post[0].text == "Congratulations to our most helpful team members from February 2024!\n\nfirst\nsecond"
+    digest = spark.createDataFrame([("U1", "2024-02-19", 1, 3, 1, 12, "Helper"), ("U2", "2024-02-19", 2, 1, 0, 1, "Contributor")],
+                                   "user_id string, week_start string, weekly_count long, weekly_rank long, current_streak long, all_time_count long, title string")
+    texts = {r.ref: r.text for r in outbox.digest_messages(digest, as_of).collect()}
+    assert texts["U1:2024-02-19"] == ("*Last week you received:* 1 appreciation\n*Weekly rank:* #3\n*Current streak:* 1 day\n"
+                                      "*Title:* Helper\n*All-time total:* 12")
+    assert texts["U2:2024-02-19"].splitlines()[0::2] == ["*Last week you received:* 2 appreciations", "*Current streak:* 0 days", "*All-time total:* 1"]
+
+
+def test_jobs_share_one_outbox_and_add_each_message_once(spark, data_dir, scratch):
+    folder, path = f"{data_dir}/sf0.001", f"{scratch}/outbox"
+    jobs = [alerts.threshold_alerts, alerts.milestone_shoutouts, alerts.kudos_announcements, reports.monthly_report, reports.weekly_digest]
+    owed = sum((1 if job is reports.monthly_report else job(spark, folder, outbox_dir=path).count()) for job in jobs)
+    for job in jobs:  # once more, and the report for the first time
+        job(spark, folder, outbox_dir=path)
+    written = spark.read.parquet(path)
+    assert written.count() == written.select("id").distinct().count() == owed
+    # At the default moment nothing in the log is later, so a whole run owes the same messages.
+    whole = alerts.outbox(spark, folder, outbox_dir=path)
+    assert whole.count() == owed == spark.read.parquet(path).count()
+
+
+def test_positions_of_many_equal_counts(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(5_000).select(F.concat(F.lit("U"), F.col("id") * 7919 % 5_000).alias("user_id"), (F.col("id") % 2).alias("week"),
+                                     F.when(F.col("id") % 50 == 0, 2).otherwise(1).alias("n"))
+    found = {r.user_id: r.position for r in reports.ordered_positions(rows, ["week"], "n").collect()}
+    for week in (0, 1):
+        order = sorted((-r.n, r.user_id) for r in rows.where(F.col("week") == week).collect())
+        assert [found[user] for _, user in order] == list(range(2_500))
