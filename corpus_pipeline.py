@@ -68,7 +68,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, their number, and the text that they decode to."""
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
-    encoded = bpe.encode_texts(docs, definition).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    # Written in between, as a task that does both at once has two Python workers.
+    encoded = land(bpe.encode_texts(docs, definition).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")), "encoded")
     return bpe.decode_ids(encoded.withColumn("decoded", F.col("ids")), definition, ids_col="decoded")
 
 
