@@ -15,18 +15,21 @@ from plaudit.operators import ledger as ledger_ops
 from plaudit.operators import rankings
 from plaudit.plans.inputs import Recognition
 from plaudit.sources import logs
+from plaudit.sources.workspace import work_folder
 
 
 def _r(spark: SparkSession, folder: str, config: RecognitionConfig) -> Recognition:
     return Recognition.from_folder(spark, folder, config)
 
 
-def reaction_log(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.reaction_log(logs.read_log(spark, folder, "reaction_events"))
+def reaction_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten the reaction log and add it to the tables in ``out_dir``, invalid rows apart."""
+    return logs.land_reaction_log(logs.read_log(spark, folder, "reaction_events"), out_dir or work_folder(spark, "logs"))
 
 
-def command_log(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.command_log(logs.read_log(spark, folder, "slash_commands"))
+def command_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Label each slash command with its kind and add it to the table of that kind in ``out_dir``."""
+    return logs.land_command_log(logs.read_log(spark, folder, "slash_commands"), out_dir or work_folder(spark, "logs"))
 
 
 def tracked_reactions(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:

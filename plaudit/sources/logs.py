@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.calendar import day_of
 from plaudit.sources import schemas
+from plaudit.sources.workspace import land, read_if_written
 
 
 def table_path(folder: str, name: str) -> str:
@@ -87,13 +88,27 @@ def command_log(commands: DataFrame) -> DataFrame:
     )
 
 
-def land_reaction_log(reactions: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write valid rows partitioned by day and invalid rows to a quarantine table."""
-    flat = reaction_log(reactions).withColumn("day", day_of(F.col("ts")))
-    flat.filter("valid").write.mode(mode).partitionBy("day").parquet(f"{out_dir}/reaction_log")
-    flat.filter("NOT valid").write.mode(mode).parquet(f"{out_dir}/reaction_quarantine")
+def _add_new(rows: DataFrame, path: str, partition: str) -> None:
+    """Add the rows whose ``seq`` the table at ``path`` does not hold yet in their partition."""
+    known = read_if_written(rows.sparkSession, path, rows.select("seq", partition).schema)
+    new = rows.join(known, ["seq", partition], "left_anti").select(*rows.columns)
+    new.repartitionByRange(partition, "seq").write.mode("append").partitionBy(partition).parquet(path)
 
 
-def land_command_log(commands: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write one table per command kind."""
-    command_log(commands).write.mode(mode).partitionBy("kind").parquet(f"{out_dir}/command_log")
+def land_reaction_log(reactions: DataFrame, out_dir: str) -> DataFrame:
+    """Add the flattened log to ``out_dir``: valid rows to ``reaction_log`` by day, others to
+    ``reaction_quarantine``. Repeating it adds nothing. Returns the flattened log."""
+    flat = land(reaction_log(reactions), "reaction-log")
+    _add_new(flat.filter("valid").withColumn("day", day_of(F.col("ts"))), f"{out_dir}/reaction_log", "day")
+    invalid = flat.filter("NOT valid")
+    held = f"{out_dir}/reaction_quarantine"  # rows without seq are told apart by all they hold
+    invalid.subtract(read_if_written(flat.sparkSession, held, invalid.schema)).write.mode("append").parquet(held)
+    return flat
+
+
+def land_command_log(commands: DataFrame, out_dir: str) -> DataFrame:
+    """Add the commands to ``command_log`` in ``out_dir``, one partition per kind. Repeating it
+    adds nothing. Returns the labelled commands."""
+    labelled = land(command_log(commands), "command-log")
+    _add_new(labelled, f"{out_dir}/command_log", "kind")
+    return labelled

@@ -20,6 +20,22 @@ def test_landed_logs_quarantine_invalid_rows(spark, data_dir, scratch):
     assert kinds <= {"kudos", "settings", "leaderboard", "stats", "unknown"}
 
 
+def test_landing_again_adds_only_new_rows(spark, scratch):
+    import synthetic
+
+    reactions, commands = synthetic.make_logs(seed=21)
+    broken = [{**reactions[0], "seq": None}, {**reactions[1], "seq": 5, "user_id": None}, {**reactions[2], "seq": 6, "type": "other"}]  # deliberately invalid
+    schema = synthetic.schemas.REACTION_EVENTS
+    size = lambda table: spark.read.parquet(f"{scratch}/{table}").count()
+    for part in (reactions[:300] + broken[:2], reactions[:300] + broken[:2], reactions + broken):
+        logs.land_reaction_log(spark.createDataFrame(part, schema), scratch)
+        assert size("reaction_log") == len({r["seq"] for r in part} - {None, 5, 6})
+        assert size("reaction_quarantine") == len([r for r in part if r in broken])
+    for _ in range(2):
+        logs.land_command_log(synthetic.frames(spark, reactions, commands)[1], scratch)
+        assert size("command_log") == len(commands)
+
+
 def test_outbox_rerun_adds_nothing(spark, data_dir, scratch):
     as_of = utc(2024, 3, 1, 9)
     r = Recognition.from_folder(spark, f"{data_dir}/sf0.001", as_of=as_of)
