@@ -118,7 +118,7 @@ def ordered_positions(rows: DataFrame, period: list[str], count_col: str) -> Dat
 
 
 def digest_of(r: Recognition, week: date) -> DataFrame:
-    audience = audience_of(r, week)
+    audience = eligible_of(r, week)
     ranks = rankings.rank_positive(r.counts_of_week(week), ["week_start"], "weekly_count").select("user_id", F.col("rank").alias("weekly_rank"))
     stats = stats_lookup_of(r, audience)
     return audience.join(ranks, "user_id").join(stats, "user_id").select(
