@@ -30,8 +30,11 @@ def _flags(levels: tuple[int, ...], array_col: str, prefix: str) -> list:
 
 def written_as_stored(spark: SparkSession, state_dir: str, name: str, config: RecognitionConfig) -> DataFrame:
     """A state table written by an earlier run, in the shape of the stored table it replaces."""
-    path = f"{state_dir.rstrip('/')}/{name.removeprefix('stored_')}"
-    df = spark.read.parquet(path)
+    return as_stored(spark.read.parquet(f"{state_dir.rstrip('/')}/{name.removeprefix('stored_')}"), name, config)
+
+
+def as_stored(df: DataFrame, name: str, config: RecognitionConfig) -> DataFrame:
+    """An updated state table in the shape of the stored table it replaces."""
     if name == "stored_messages":
         return df.select(F.col("message_id").alias("id"), "channel_id", "user_id", "reaction_count",
                          *_flags(config.thresholds, "thresholds_sent", "threshold"), "created_at")
