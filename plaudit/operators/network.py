@@ -18,6 +18,9 @@ STEPS = 5
 #: No score changes by more than this share in the last step. What all further steps together
 #: add is below 200 times that, as their reach falls by DAMPING each: 0.05 %.
 LAST_CHANGE = 2.5e-6
+#: Groups are final when so many rounds in a row did not raise their modularity by this much.
+PATIENCE = 4
+LEAST_RISE = 1e-3
 
 
 def first_deliveries(reactions: DataFrame) -> DataFrame:
@@ -81,3 +84,76 @@ def influence(credits: DataFrame, damping: float = DAMPING, last_change: float =
         change = scores.agg(F.max(F.col("added") / F.col("score"))).first()[0] or 0.0
     total = scores.agg(F.sum("score")).first()[0] or 1.0
     return scores.select("user_id", (F.col("score") / total).alias("influence"))
+
+
+def groups(credits: DataFrame) -> DataFrame:
+    """(user_id, group_id): people divided so that credits stay within groups more than they
+    would by chance. ``credits`` has giver, receiver and ``credits``; directions don't matter.
+
+    In each round a random half of the people look at the groups of those they share credits
+    with, and join the one that raises the modularity most. If all moved at once, two people
+    could swap groups for ever. When rounds no longer help, every group becomes one person that
+    holds all its credits, and the rounds start again, until merging groups no longer helps.
+    ``group_id`` is the smallest user_id of the group.
+    """
+    edges = land(credits.groupBy(F.least("giver", "receiver").alias("a"), F.greatest("giver", "receiver").alias("b")).agg(
+        F.sum("credits").cast("double").alias("weight")), "edges")
+    members = land(edges.select(F.explode(F.array("a", "b")).alias("user_id")).distinct().withColumn("node", F.col("user_id")), "members")
+    # Every credit counts at both ends.
+    whole = 2 * (edges.agg(F.sum("weight")).first()[0] or 0.0)
+    merged = whole > 0
+    while merged:
+        best, merged = _best_groups(edges, whole)
+        if merged:
+            members = land(members.join(best, "node").select("user_id", F.col("group").alias("node")), "members")
+            ends = (best.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}")) for end in "ab")
+            joined = edges.join(next(ends), "a").join(next(ends), "b")
+            edges = land(joined.groupBy(F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b")).agg(
+                F.sum("weight").alias("weight")), "edges")
+    return members.join(members.groupBy("node").agg(F.min("user_id").alias("group_id")), "node").select("user_id", "group_id")
+
+
+def _best_groups(edges: DataFrame, whole: float) -> tuple[DataFrame, bool]:
+    """(node, group) after the best round, and whether it is better than every node on its own."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("other"), "weight"),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("other"), "weight"))).alias("end")).select("end.*")
+    loop = F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0.0)
+    state = ends.groupBy("node").agg(F.sum("weight").alias("weight"), F.sum(loop).alias("loop")).withColumn("group", F.col("node"))
+    links = land(ends.where("node != other"), "links")
+    first = best = reached = None
+    turn = idle = 0
+    while idle < PATIENCE:
+        step = land(_moved(state, links, whole, turn), "step")
+        # The credits within groups, less those expected by chance.
+        modularity = step.agg(F.sum((F.col("inside") + F.col("loop")) / whole - F.col("weight") * F.col("total") / whole**2)).first()[0]
+        if best is None:
+            first = best = reached = modularity
+            chosen = step
+        idle = 0 if modularity > reached + LEAST_RISE else idle + 1
+        reached = modularity if idle == 0 else reached
+        if modularity > best:
+            best, chosen = modularity, step
+        state = step.select("node", "weight", "loop", F.col("next").alias("group"))
+        turn += 1
+    return chosen.select("node", "group"), best > first + LEAST_RISE / 2
+
+
+def _moved(state: DataFrame, links: DataFrame, whole: float, turn: int) -> DataFrame:
+    """``state`` with the weight that each node shares with its group (``inside``), that of the
+    whole group (``total``), and the group to be in next."""
+    totals = state.groupBy("group").agg(F.sum("weight").alias("total"))
+    placed = state.join(totals, "group")
+    shared = links.withColumnRenamed("weight", "shared").join(
+        state.select(F.col("node").alias("other"), "group"), "other").groupBy("node", "group").agg(F.sum("shared").alias("shared"))
+    options = shared.join(totals.withColumnRenamed("total", "size"), "group").join(
+        state.select("node", "weight", F.col("group").alias("own")), "node")
+    stays = F.col("group") == F.col("own")
+    cost = F.col("shared") - F.col("weight") * F.col("size") / whole
+    found = options.groupBy("node").agg(
+        F.min(F.when(~stays, F.struct((-cost).alias("loss"), "group"))).alias("to"), F.max(F.when(stays, F.col("shared"))).alias("inside"))
+    inside = F.coalesce("inside", F.lit(0.0))
+    gain = -F.col("to.loss") - (inside - F.col("weight") * (F.col("total") - F.col("weight")) / whole)
+    moves = (gain > 1e-9) & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)
+    return placed.join(found, "node", "left").select(
+        "node", "weight", "loop", "group", inside.alias("inside"), "total", F.when(moves, F.col("to.group")).otherwise(F.col("group")).alias("next"))

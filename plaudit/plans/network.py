@@ -44,3 +44,17 @@ def recognition_influence(spark: SparkSession, folder: str, config: RecognitionC
         F.struct(F.col("giver").alias("user_id"), F.lit(0).cast("long").alias("received"), F.col("credits").alias("given")))).alias("side"))
     totals = sides.groupBy("side.user_id").agg(F.sum("side.received").alias("credits_received"), F.sum("side.given").alias("credits_given"))
     return network.influence(credits).join(totals, "user_id").select("user_id", "influence", "credits_received", "credits_given")
+
+
+def recognition_groups(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
+    """The informal teams: groups of people who recognise each other more than others. Those with
+    many credits outside their group connect it to the rest."""
+    credits = land(credits_of(Recognition.from_folder(spark, folder, config)), "credits")
+    found = land(network.groups(credits), "groups")
+    of = lambda end: found.select(F.col("user_id").alias(end), F.col("group_id").alias(f"{end}_group"))
+    both = credits.join(of("giver"), "giver").join(of("receiver"), "receiver")
+    inside = F.when(F.col("giver_group") == F.col("receiver_group"), F.col("credits")).otherwise(0)
+    sides = both.select(F.explode(F.array("giver", "receiver")).alias("user_id"), "credits", inside.alias("inside"))
+    totals = sides.groupBy("user_id").agg(F.sum("credits").alias("credits"), F.sum("inside").alias("credits_inside"))
+    sizes = found.groupBy("group_id").agg(F.count("user_id").alias("group_size"))
+    return found.join(sizes, "group_id").join(totals, "user_id").select("user_id", "group_id", "group_size", "credits", "credits_inside")

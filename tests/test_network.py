@@ -2,7 +2,7 @@
 solution of its equations, and repaired histories against the streaming service."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -64,9 +64,57 @@ def test_influence_solves_its_equations(spark, kind):
     assert all(found[p] == pytest.approx(want[p], rel=1e-3) for p in want)
 
 
+def modularity(credits, group):
+    whole = sum(c for _, _, c in credits)
+    ends = Counter()
+    for a, b, c in credits:
+        ends[group[a]] += c
+        ends[group[b]] += c
+    inside = sum(c for a, b, c in credits if group[a] == group[b])
+    return inside / whole - sum((n / (2 * whole)) ** 2 for n in ends.values())
+
+
+def louvain(credits):
+    """Groups found by moving one person at a time, then whole groups, as long as that helps."""
+    group = {p: p for a, b, _ in credits for p in (a, b)}
+    while True:
+        shared, weight = defaultdict(Counter), Counter()
+        for a, b, c in credits:
+            for x, y in ((group[a], group[b]), (group[b], group[a])):
+                weight[x] += c
+                shared[x][y] += c * (x != y)
+        own, total, whole, better = {x: x for x in weight}, Counter(weight), sum(weight.values()), True
+        while better:
+            better = False
+            for x in sorted(weight):
+                total[own[x]] -= weight[x]
+                near = Counter({own[x]: 0})
+                for y, c in shared[x].items():
+                    near[own[y]] += c
+                gain = {g: c - weight[x] * total[g] / whole for g, c in near.items()}
+                best = max(sorted(gain), key=gain.get)
+                if gain[best] > gain[own[x]] + 1e-9:
+                    own[x], better = best, True
+                total[own[x]] += weight[x]
+        if all(x == g for x, g in own.items()):
+            return group
+        group = {p: own[g] for p, g in group.items()}
+
+
+def test_groups_are_as_good_as_those_of_louvain(spark):
+    rng = random.Random(4)
+    teams = [(f"U{a:03}", f"U{b:03}", rng.randint(1, 5)) for a in range(120) for b in range(120)
+             if a != b and rng.random() < (0.3 if a // 15 == b // 15 else 0.03)]
+    credits = teams + [(f"V{i}", f"W{i}", 2) for i in range(20)] + [("hub", f"U{i:03}", 1) for i in range(120)]
+    found = {r.user_id: r.group_id for r in network.groups(spark.createDataFrame(credits, "giver string, receiver string, credits long")).collect()}
+    assert found.keys() == {p for a, b, _ in credits for p in (a, b)}
+    assert all(found[first] == first for first in found.values()) and all(first <= p for p, first in found.items())
+    assert modularity(credits, found) > 0.95 * modularity(credits, louvain(credits)) > 0.3
+
+
 def test_without_credits(spark):
     none = spark.createDataFrame([], "giver string, receiver string, credits long")
-    assert network.influence(none).collect() == [] and network.ties(none).collect() == []
+    assert all(job(none).collect() == [] for job in (network.influence, network.ties, network.groups))
 
 
 @pytest.fixture(scope="module")
