@@ -1,11 +1,11 @@
 """The continuous recognition service on Structured Streaming.
 
 Each call takes in what has arrived in both logs (see ``arrivals``) and passes it on in ``seq``
-order to the ordered per-key state, ``applyInPandasWithState`` keyed by message or user,
-checkpointed, without timeout. Stateless rules (tracked emoji, accepted adds, kudos parsing,
-settings classification) are the same column expressions as in batch. Every sink is written
-from ``foreachBatch`` into a folder of its micro-batch, so a batch replayed after a failure
-replaces what it wrote and no sink is read back.
+order to the ordered state of messages and users (see ``state``), checkpointed, without
+timeout. Stateless rules (tracked emoji, accepted adds, kudos parsing, settings classification)
+are the same column expressions as in batch. Every sink is written from ``foreachBatch`` into a
+folder of its micro-batch, so a batch replayed after a failure replaces what it wrote and no sink
+is read back.
 
 Settings are applied first, then message and user state, then the alerts that gate crossings by
 the settings in force at each crossing.
@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plaudit.config import DEFAULT, RecognitionConfig
 from plaudit.functions import labels
@@ -67,19 +66,13 @@ def _run(query_builder, checkpoint: str) -> None:
 # -- stateful runs -----------------------------------------------------------------------------
 
 def run_settings(spark: SparkSession, paths: StreamPaths) -> None:
-    actions = arrivals.ready_facts(spark, paths.root).where("kind = 'settings'").select("seq", "ts", "user_id", "action")
-    history = actions.groupBy("user_id").applyInPandasWithState(
-        st.settings_updates(), st.SETTINGS_OUTPUT, st.SETTINGS_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    history = st.settings_updates(arrivals.ready_facts(spark, paths.root).where("kind = 'settings'"))
     sink = paths.table("settings_history")
     _run(history.writeStream.foreachBatch(lambda b, i: _write(b, sink, i)), paths.checkpoint("settings"))
 
 
 def run_messages(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> None:
-    events = arrivals.ready_facts(spark, paths.root).where("kind IN ('add', 'removal')").select(*st.MESSAGE_INPUT)
-    updates = events.groupBy("message_id").applyInPandasWithState(
-        st.message_updates(config), st.MESSAGE_OUTPUT, st.MESSAGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    updates = st.message_updates(arrivals.ready_facts(spark, paths.root).where("kind IN ('add', 'removal')"), config)
     snapshots, crossings = paths.table("message_snapshots"), paths.table("threshold_crossings")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -95,9 +88,7 @@ def run_users(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig
     """Credits and debits of both logs, in one order for each user."""
     facts = arrivals.ready_facts(spark, paths.root).where("kind IN ('add', 'removal', 'kudos') AND user_id IS NOT NULL")
     ledger = facts.select("seq", "ts", "day", "user_id", "delta", F.when(F.col("kind") == "add", "reaction").otherwise(F.col("kind")).alias("source"))
-    updates = ledger.groupBy("user_id").applyInPandasWithState(
-        st.user_updates(config), st.USER_OUTPUT, st.USER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    updates = st.user_updates(ledger, config)
     snapshots, milestones, periods = (
         paths.table("user_snapshots"), paths.table("milestone_crossings"), paths.table("period_updates")
     )

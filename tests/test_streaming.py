@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from model import replay
-from plaudit.streaming import arrivals, service
+from plaudit.streaming import arrivals, service, state
 from synthetic import make_logs
 
 _TS = pa.timestamp("us", tz="UTC")
@@ -101,3 +101,15 @@ def test_crossing_waits_for_settings(spark, scratch):
     assert service.stream_alerts(spark, logs, root=root).count() == 0
     _land(logs, "slash_commands", COMMANDS, [{**command, "seq": 20, "user_id": "U2", "text": "off"}], 1)
     assert service.stream_alerts(spark, logs, root=root, complete=True).count() == 0
+
+
+def test_state_of_all_keys_is_kept_in_few_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "BUCKETS", 3)
+    reactions, commands = make_logs(11, n_reactions=200, n_commands=40)
+    logs, root = f"{scratch}/logs", f"{scratch}/service"
+    _land(logs, "reaction_events", REACTIONS, reactions, 0)
+    _land(logs, "slash_commands", COMMANDS, commands, 0)
+    outbox = service.stream_alerts(spark, logs, root=root, complete=True)
+    _check(spark, root, outbox, reactions, commands)
+    for name in ("messages", "users", "settings"):
+        assert spark.read.format("statestore").load(f"{root}/checkpoints/{name}").count() <= 3
