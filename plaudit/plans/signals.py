@@ -13,23 +13,21 @@ from plaudit.plans.seeded import Seeded
 from plaudit.sources.logs import read_log
 from plaudit.sources.workspace import land
 
-#: Deliveries are looked at in stretches of so many sequence numbers.
-SEQ_SLICE = 1_000_000
 
-
-def log_health(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, seq_slice: int = SEQ_SLICE) -> DataFrame:
+def log_health(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT) -> DataFrame:
     """Repeats, redeliveries, silent days and late rows of each log by day, to see outages and how
     long reports should wait.
 
     A row is late by how far its time lies behind the latest one that came before it. Every
     stretch of the log finds its own latest time, and takes that of the stretches before it.
+    Stretches are ranges of ``seq`` with about as many rows each, however far its numbers lie apart.
     """
     logs = [read_log(spark, folder, name).select(
         F.lit(name).alias("log_name"), "seq", "ts", (F.col("event_id") if name != "slash_commands" else F.lit(None).cast("string")).alias("event_id"))
         for name in ("reaction_events", "slash_commands", "home_opens")]
     rows = logs[0].unionByName(logs[1]).unionByName(logs[2])
-    deliveries = land(rows.groupBy("log_name", "seq", "ts", "event_id").agg(F.count("*").alias("rows")).withColumn(
-        "stretch", F.floor(F.col("seq") / seq_slice)), "deliveries")
+    deliveries = land(rows.repartitionByRange("log_name", "seq").groupBy("log_name", "seq", "ts", "event_id").agg(
+        F.count("*").alias("rows")).withColumn("stretch", F.spark_partition_id()), "deliveries")
 
     latest = deliveries.groupBy("log_name", "stretch").agg(F.max("ts").alias("latest"))
     earlier = latest.select("log_name", "stretch", F.max("latest").over(
@@ -42,7 +40,8 @@ def log_health(spark: SparkSession, folder: str, config: RecognitionConfig = DEF
     timed = deliveries.join(earlier, ["log_name", "stretch"]).withColumn("before", before)
     micros = F.greatest(F.lit(0), F.coalesce(F.unix_micros("before") - F.unix_micros("ts"), F.lit(0)))
     day = calendar.day_of(F.col("ts"), config.zone)
-    timed = timed.join(first, ["log_name", "event_id"], "left").select(
+    # Rows without an event have a key of their own here, as all nulls would meet in one task.
+    timed = timed.withColumn("event_id", F.coalesce("event_id", F.concat(F.lit(" "), "seq"))).join(first, ["log_name", "event_id"], "left").select(
         "log_name", day.alias("day"), "rows", micros.alias("delay"), (F.col("seq") > F.col("first_seq")).alias("again"),
         (calendar.day_of(F.col("before"), config.zone) > day).alias("missed"))
     # Most rows are not late at all, so equal delays are added up before they are put in order.
