@@ -1,7 +1,9 @@
 """Jobs over large logs shuffle them no more often than they need to, and deal them evenly."""
 
 from plaudit.plans import signals
+from plaudit.sources import logs
 from plaudit.sources.workspace import land
+from synthetic import frames, make_logs
 
 
 def _kept(monkeypatch, module):
@@ -20,3 +22,18 @@ def test_stretches_of_a_log_hold_many_rows_though_its_numbers_lie_far_apart(spar
     assert {r.log_name: r.n for r in signals.log_health(spark, scratch).groupBy("log_name").agg({"deliveries": "sum"}).toDF("log_name", "n").collect()} == {
         "reaction_events": 400, "slash_commands": 400, "home_opens": 400}
     assert landed["deliveries"].select("log_name", "stretch").distinct().count() <= 3 * 4
+
+
+def test_first_landing_of_a_log_is_compared_with_nothing(spark, scratch, monkeypatch):
+    reactions, commands = frames(spark, *make_logs(3, n_reactions=50, n_commands=20))
+    count = reactions.select("seq").distinct().count()
+
+    def join(*_, **__):
+        raise AssertionError("the log was shuffled for a join")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(reactions), "join", join)
+        assert logs.land_reaction_log(reactions, scratch).count() == count
+        logs.land_command_log(commands, scratch)
+    logs.land_reaction_log(reactions, scratch)
+    assert spark.read.parquet(f"{scratch}/reaction_log").count() == count
