@@ -1,6 +1,8 @@
 """Jobs over large logs shuffle them no more often than they need to, and deal them evenly."""
 
+from plaudit.operators import counters
 from plaudit.plans import signals
+from plaudit.plans.inputs import Recognition
 from plaudit.sources import logs
 from plaudit.sources.workspace import land
 from synthetic import frames, make_logs
@@ -37,3 +39,14 @@ def test_first_landing_of_a_log_is_compared_with_nothing(spark, scratch, monkeyp
         logs.land_command_log(commands, scratch)
     logs.land_reaction_log(reactions, scratch)
     assert spark.read.parquet(f"{scratch}/reaction_log").count() == count
+
+
+def test_history_shuffles_its_events_once(spark, scratch):
+    r = Recognition(*frames(spark, *make_logs(3, n_reactions=50, n_commands=20)))
+    counters.message_events(r.counted_adds, r.counted_removals).write.parquet(f"{scratch}/events")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        history = counters.floored_history(spark.read.parquet(f"{scratch}/events"), ["message_id"])
+        assert "ReusedExchange" in history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
