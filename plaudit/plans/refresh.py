@@ -19,7 +19,7 @@ from plaudit.config import DEFAULT, RecognitionConfig
 from plaudit.plans import alerts, outbox
 from plaudit.plans.inputs import Recognition, land_facts
 from plaudit.plans.seeded import STATE_PARTITIONS, Seeded, write_state_tables
-from plaudit.sources.workspace import work_folder
+from plaudit.sources.workspace import land, work_folder
 
 def manifest(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """One row per written table with its row count, read back from the files."""
@@ -68,6 +68,9 @@ def recognition_refresh(spark: SparkSession, folder: str, as_of: datetime | None
     as_of = as_of or config.default_as_of
     out_dir = out_dir or work_folder(spark, "refresh")
     r = land_facts(Recognition.from_folder(spark, folder, config, as_of), out_dir)
+    # The tables and the outbox both need these, so they are computed once.
+    for name in ("message_owners", "threshold_crossings", "milestone_crossings", "all_time_counts", "streaks", "settings_history"):
+        r.__dict__[name] = land(getattr(r, name), name)
     write_state_tables(full_tables(r), out_dir)
     outbox.append(alerts.outbox_of(r, as_of), f"{out_dir}/outbox")
     return manifest(spark, out_dir, [*STATE_PARTITIONS, "outbox"])

@@ -1,7 +1,7 @@
 """Jobs over large logs shuffle them no more often than they need to, and deal them evenly."""
 
 from plaudit.operators import counters
-from plaudit.plans import signals
+from plaudit.plans import refresh, signals
 from plaudit.plans.inputs import Recognition
 from plaudit.sources import logs
 from plaudit.sources.workspace import land
@@ -50,3 +50,9 @@ def test_history_shuffles_its_events_once(spark, scratch):
         assert "ReusedExchange" in history._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_refresh_computes_once_what_tables_and_outbox_share(spark, data_dir, scratch, monkeypatch):
+    landed = _kept(monkeypatch, refresh)
+    refresh.recognition_refresh(spark, f"{data_dir}/sf0.001", out_dir=scratch)
+    assert {"threshold_crossings", "milestone_crossings", "all_time_counts"} <= set(landed)
