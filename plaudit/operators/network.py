@@ -25,8 +25,8 @@ LEAST_RISE = 1e-3
 
 def first_deliveries(reactions: DataFrame) -> DataFrame:
     """Reaction rows without later deliveries of the same event. Only ids and numbers are
-    shuffled to find these; they are few."""
-    again = reactions.groupBy("event_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).where("first_seq < last_seq")
+    shuffled to find these; they are few, and are written first, so Spark knows that too."""
+    again = land(reactions.groupBy("event_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).where("first_seq < last_seq"), "redelivered")
     return reactions.join(again, "event_id", "left").where("first_seq IS NULL OR seq = first_seq").select(*reactions.columns)
 
 

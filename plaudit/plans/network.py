@@ -13,7 +13,8 @@ from plaudit.sources.workspace import land
 
 def credits_of(r: Recognition) -> DataFrame:
     """(giver, receiver, reactions, kudos, credits) of the reactions that stand and all kudos."""
-    tracked = filters.tracked_reactions(network.first_deliveries(r.reactions), r.config)
+    # Copies may stay: the last of several rows is the same with them.
+    tracked = filters.tracked_reactions(network.first_deliveries(r.reactions), r.config, distinct=False)
     credits = network.credits_between(network.standing_reactions(tracked), r.kudos)
     return credits.withColumn("credits", F.col("reactions") + F.col("kudos"))
 

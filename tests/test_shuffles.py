@@ -1,6 +1,7 @@
 """Jobs over large logs shuffle them no more often than they need to, and deal them evenly."""
 
-from plaudit.operators import counters
+from plaudit.operators import counters, network
+from plaudit.plans import network as jobs
 from plaudit.plans import refresh, signals
 from plaudit.plans.inputs import Recognition
 from plaudit.sources import logs
@@ -56,3 +57,9 @@ def test_refresh_computes_once_what_tables_and_outbox_share(spark, data_dir, scr
     landed = _kept(monkeypatch, refresh)
     refresh.recognition_refresh(spark, f"{data_dir}/sf0.001", out_dir=scratch)
     assert {"threshold_crossings", "milestone_crossings", "all_time_counts"} <= set(landed)
+
+
+def test_redeliveries_are_known_to_be_few_before_the_log_meets_them(spark, monkeypatch):
+    landed = _kept(monkeypatch, network)
+    jobs.credits_of(Recognition(*frames(spark, *make_logs(3, n_reactions=50, n_commands=20))))
+    assert "redelivered" in landed
