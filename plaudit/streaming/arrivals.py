@@ -14,7 +14,7 @@ cut. A fact that arrives after its place was released is still applied, as the l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,22 +65,21 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _facts(rows: DataFrame, kind: str, config: RecognitionConfig) -> DataFrame:
-    known = {**{c: F.col(c) for c in rows.columns}, "kind": F.lit(kind), "day": calendar.day_of(F.col("ts"), config.zone)}
+def _facts(rows: DataFrame, kind: Column, config: RecognitionConfig) -> DataFrame:
+    known = {**{c: F.col(c) for c in rows.columns}, "kind": kind, "day": calendar.day_of(F.col("ts"), config.zone)}
     return rows.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FACTS])
 
 
 def reaction_facts(reactions: DataFrame, config: RecognitionConfig) -> DataFrame:
-    tracked = filters.tracked_reactions(reactions, config, distinct=False)
-    adds = filters.accepted_adds(tracked).drop("user_id").withColumnRenamed("author_id", "user_id")
-    removals = filters.accepted_removals(tracked).drop("user_id").withColumnRenamed("author_id", "user_id")
-    return _facts(adds, "add", config).union(_facts(removals, "removal", config))
+    changes = filters.accepted_changes(filters.tracked_reactions(reactions, config, distinct=False))
+    kind = F.when(F.col("delta") > 0, "add").otherwise("removal")
+    return _facts(changes.withColumnRenamed("author_id", "user_id"), kind, config)
 
 
 def command_facts(commands: DataFrame, config: RecognitionConfig) -> DataFrame:
     kudos = filters.kudos(commands, distinct=False).withColumnRenamed("recipient_id", "user_id").withColumn("delta", F.lit(1))
     settings = filters.settings_actions(commands, distinct=False)
-    return _facts(kudos, "kudos", config).union(_facts(settings, "settings", config))
+    return _facts(kudos, F.lit("kudos"), config).union(_facts(settings, F.lit("settings"), config))
 
 
 def land_log(spark: SparkSession, folder: str, name: str, root: str, config: RecognitionConfig, max_files: int | None = None) -> None:

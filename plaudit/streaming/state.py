@@ -20,6 +20,7 @@ import sys
 from collections.abc import Callable, Iterator
 from datetime import date
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -43,11 +44,12 @@ def _fields(ddl: str) -> T.StructType:
 
 def _rows_by_key(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> dict[str, list[tuple]]:
     """The rows of each key in ``seq`` order, without the key, which is the first column."""
-    rows = [row for pdf in pdfs for row in zip(*(pdf[c].tolist() for c in columns))]
-    rows.sort(key=lambda row: row[1])
-    found: dict[str, list[tuple]] = {}
-    for row in rows:
-        found.setdefault(row[0], []).append(row[1:])
+    pdfs = list(pdfs)
+    keys = [key for pdf in pdfs for key in pdf[columns[0]].tolist()]
+    rows = [row for pdf in pdfs for row in zip(*(pdf[c].tolist() for c in columns[1:]))]
+    found: dict[str, list[tuple]] = {key: [] for key in keys}
+    for i in np.argsort(np.concatenate([pdf[columns[1]].to_numpy() for pdf in pdfs]), kind="stable").tolist():
+        found[keys[i]].append(rows[i])
     return found
 
 

@@ -1,11 +1,13 @@
 """Jobs over large logs shuffle them no more often than they need to, and deal them evenly."""
 
+from plaudit.config import DEFAULT
 from plaudit.operators import counters, network
 from plaudit.plans import network as jobs
 from plaudit.plans import refresh, signals
 from plaudit.plans.inputs import Recognition
 from plaudit.sources import logs
 from plaudit.sources.workspace import land
+from plaudit.streaming import arrivals
 from synthetic import frames, make_logs
 
 
@@ -63,3 +65,14 @@ def test_redeliveries_are_known_to_be_few_before_the_log_meets_them(spark, monke
     landed = _kept(monkeypatch, network)
     jobs.credits_of(Recognition(*frames(spark, *make_logs(3, n_reactions=50, n_commands=20))))
     assert "redelivered" in landed
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_streamed_reactions_are_read_once(spark):
+    reactions, _ = frames(spark, *make_logs(3, n_reactions=50, n_commands=20))
+    facts = arrivals.reaction_facts(reactions, DEFAULT)
+    assert "Union" not in _plan(facts)
+    assert {(r.kind, r.delta) for r in facts.collect()} == {("add", 1), ("removal", -1)}
