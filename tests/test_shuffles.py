@@ -1,7 +1,7 @@
 """Jobs over large logs shuffle them no more often than they need to, and deal them evenly."""
 
 from plaudit.config import DEFAULT
-from plaudit.operators import counters, network
+from plaudit.operators import counters, filters, network
 from plaudit.plans import network as jobs
 from plaudit.plans import refresh, signals
 from plaudit.plans.inputs import Recognition
@@ -76,3 +76,13 @@ def test_streamed_reactions_are_read_once(spark):
     facts = arrivals.reaction_facts(reactions, DEFAULT)
     assert "Union" not in _plan(facts)
     assert {(r.kind, r.delta) for r in facts.collect()} == {("add", 1), ("removal", -1)}
+
+
+def test_kudos_note_is_cut_out_without_capturing_it(spark):
+    # Commands made up for this test.
+    texts = ["  <@U2|ann> many\nthanks <@U3> ", "<@U2>", "thanks <@U2>", "<@-2> thanks", None]
+    commands = spark.createDataFrame([(i, "/appreciate", "U1", "C1", text) for i, text in enumerate(texts)],
+                                     "seq long, command string, user_id string, channel_id string, text string").selectExpr("*", "timestamp_seconds(seq) AS ts")
+    found = filters.kudos(commands, distinct=False)
+    assert [(r.seq, r.recipient_id, r.note) for r in found.orderBy("seq").collect()] == [(0, "U2", "many\nthanks <@U3>"), (1, "U2", "")]
+    assert r"\S]*" not in _plan(found)
