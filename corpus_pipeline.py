@@ -70,7 +70,7 @@ def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     # Written in between, as a task that does both at once has two Python workers.
     encoded = land(bpe.encode_texts(docs, definition).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")), "encoded")
-    return bpe.decode_ids(encoded.withColumn("decoded", F.col("ids")), definition, ids_col="decoded")
+    return bpe.decode_ids(encoded, definition, keep=True)
 
 
 STAGES = [

@@ -7,7 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from plaudit.llm import passages, queries
+from plaudit.llm import bpe, passages, queries
 
 EXTRA = {"spans": "a", "score": "b", "passages": "c", "others": "d", "number": "e", "ids": "f", "n_words": "g"}
 COLUMNS = "doc_id long, text string, n_chars long, " + ", ".join(f"{name} string" for name in EXTRA)
@@ -90,3 +90,12 @@ def test_a_very_long_item_equals_brute_force(spark, scratch):
                     hit.update(range(k, k + size))
                     seen.add(str(i))
         assert found[doc] == (len(words), len(hit), len(seen), hashlib.sha256(",".join(sorted(seen)).encode()).hexdigest())
+
+
+def test_ids_go_to_the_decoder_once(spark, scratch, monkeypatch):
+    given = []
+    decode = bpe.decode_ids
+    monkeypatch.setattr(bpe, "decode_ids", lambda encoded, *rest, **more: given.append(encoded.columns) or decode(encoded, *rest, **more))
+    found = corpus_pipeline.tokens(spark, spark.createDataFrame([(1, "Two words"), (2, None)], "doc_id long, text string"), scratch)
+    assert given == [["doc_id", "ids", "n_tokens"]]
+    assert [(r.doc_id, len(r.ids) // 4 == r.n_tokens, r.text) for r in found.orderBy("doc_id").collect()] == [(1, True, "two</w> words</w>"), (2, True, "")]
