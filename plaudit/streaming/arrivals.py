@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.config import RecognitionConfig
 from plaudit.functions import calendar
@@ -82,15 +83,15 @@ def command_facts(commands: DataFrame, config: RecognitionConfig) -> DataFrame:
     return _facts(kudos, F.lit("kudos"), config).union(_facts(settings, F.lit("settings"), config))
 
 
-def land_log(spark: SparkSession, folder: str, name: str, root: str, config: RecognitionConfig, max_files: int | None = None) -> None:
-    """Keep the facts of what a log has received since the last call."""
+def land_log(spark: SparkSession, folder: str, name: str, root: str, config: RecognitionConfig, max_files: int | None = None) -> StreamingQuery:
+    """Start to keep the facts of what a log has received since the last call."""
     facts = reaction_facts if name == REACTIONS else command_facts
 
     def write(batch: DataFrame, batch_id: int) -> None:
         facts(batch, config).write.mode("overwrite").parquet(f"{root}/landed/log={name}/batch={batch_id}")
 
     stream = read_stream(spark, folder, name, max_files).writeStream.foreachBatch(write)
-    stream.option("checkpointLocation", f"{root}/checkpoints/land-{name}").trigger(availableNow=True).start().awaitTermination()
+    return stream.option("checkpointLocation", f"{root}/checkpoints/land-{name}").trigger(availableNow=True).start()
 
 
 def release(spark: SparkSession, root: str, logs: tuple[str, ...], complete: bool) -> bool:

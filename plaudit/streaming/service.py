@@ -7,17 +7,19 @@ are the same column expressions as in batch. Every sink is written from ``foreac
 folder of its micro-batch, so a batch replayed after a failure replaces what it wrote and no sink
 is read back.
 
-Settings are applied first, then message and user state, then the alerts that gate crossings by
-the settings in force at each crossing.
+Settings, messages and users are kept by streams that run at the same time, as none reads what
+another writes. The alerts follow, which gate crossings by the settings in force at each crossing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.config import DEFAULT, RecognitionConfig
 from plaudit.functions import labels
@@ -26,6 +28,9 @@ from plaudit.streaming import arrivals
 from plaudit.streaming import state as st
 from plaudit.streaming.arrivals import COMMANDS, REACTIONS
 
+#: Partitions of a stream's state for each core that the application has at first.
+PARTITIONS_PER_CORE = 3
+
 OUTBOX = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("ref", T.StringType()),
@@ -58,20 +63,28 @@ def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return read_if_written(spark, path, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _start(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Start to pass what is new in ``rows`` to ``write``, in few partitions: each one of a stateful
+    stream has files of its own to commit, which takes longer than applying a few thousand rows. The
+    number stays as it is for the life of a checkpoint."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    try:  # a stream copies the settings when it starts
+        return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 # -- stateful runs -----------------------------------------------------------------------------
 
-def run_settings(spark: SparkSession, paths: StreamPaths) -> None:
+def run_settings(spark: SparkSession, paths: StreamPaths) -> list[StreamingQuery]:
     history = st.settings_updates(arrivals.ready_facts(spark, paths.root).where("kind = 'settings'"))
     sink = paths.table("settings_history")
-    _run(history.writeStream.foreachBatch(lambda b, i: _write(b, sink, i)), paths.checkpoint("settings"))
+    return [_start(history, lambda b, i: _write(b, sink, i), paths.checkpoint("settings"))]
 
 
-def run_messages(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> None:
+def run_messages(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> list[StreamingQuery]:
     updates = st.message_updates(arrivals.ready_facts(spark, paths.root).where("kind IN ('add', 'removal')"), config)
     snapshots, crossings = paths.table("message_snapshots"), paths.table("threshold_crossings")
 
@@ -81,10 +94,10 @@ def run_messages(spark: SparkSession, paths: StreamPaths, config: RecognitionCon
         _write(batch.filter("kind = 'state'"), snapshots, batch_id)
         batch.unpersist()
 
-    _run(updates.writeStream.foreachBatch(write), paths.checkpoint("messages"))
+    return [_start(updates, write, paths.checkpoint("messages"))]
 
 
-def run_users(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> None:
+def run_users(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> list[StreamingQuery]:
     """Credits and debits of both logs, in one order for each user."""
     facts = arrivals.ready_facts(spark, paths.root).where("kind IN ('add', 'removal', 'kudos') AND user_id IS NOT NULL")
     ledger = facts.select("seq", "ts", "day", "user_id", "delta", F.when(F.col("kind") == "add", "reaction").otherwise(F.col("kind")).alias("source"))
@@ -100,7 +113,7 @@ def run_users(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig
         _write(batch.filter("kind = 'period'"), periods, batch_id)
         batch.unpersist()
 
-    _run(updates.writeStream.foreachBatch(write), paths.checkpoint("users"))
+    return [_start(updates, write, paths.checkpoint("users"))]
 
 
 def gate_crossings(crossings: DataFrame, history: DataFrame) -> DataFrame:
@@ -114,7 +127,7 @@ def gate_crossings(crossings: DataFrame, history: DataFrame) -> DataFrame:
     return gated.where("is_crossing AND in_force").drop("is_crossing", "in_force", "dm_enabled")
 
 
-def run_alerts(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> None:
+def run_alerts(spark: SparkSession, paths: StreamPaths, config: RecognitionConfig = DEFAULT) -> list[StreamingQuery]:
     """Threshold DMs gated by the owner's setting, and milestone shoutouts, to the outbox.
 
     Crossings are released together with all settings of smaller ``seq``, and those are applied
@@ -142,17 +155,17 @@ def run_alerts(spark: SparkSession, paths: StreamPaths, config: RecognitionConfi
     def found(name: str, schema: T.StructType) -> DataFrame:
         return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(paths.table(name))
 
-    _run(found("threshold_crossings", st.MESSAGE_OUTPUT).writeStream.foreachBatch(gate), paths.checkpoint("alerts"))
-    _run(found("milestone_crossings", st.USER_OUTPUT).writeStream.foreachBatch(shout), paths.checkpoint("shoutouts"))
+    return [_start(found("threshold_crossings", st.MESSAGE_OUTPUT), gate, paths.checkpoint("alerts")),
+            _start(found("milestone_crossings", st.USER_OUTPUT), shout, paths.checkpoint("shoutouts"))]
 
 
-def run_kudos_posts(spark: SparkSession, paths: StreamPaths) -> None:
+def run_kudos_posts(spark: SparkSession, paths: StreamPaths) -> list[StreamingQuery]:
     kudos = arrivals.ready_facts(spark, paths.root).where("kind = 'kudos'").select(
         F.lit("kudos_post").alias("kind"), F.col("seq").cast("string").alias("ref"), "ts",
         F.lit("channel").alias("target_type"), F.col("channel_id").alias("target_id"),
         labels.kudos_text(F.col("sender_id"), F.col("user_id"), F.col("note")).alias("text"),
     )
-    _run(kudos.writeStream.foreachBatch(lambda b, i: _write(b, paths.table("outbox/part=kudos"), i)), paths.checkpoint("kudos_posts"))
+    return [_start(kudos, lambda b, i: _write(b, paths.table("outbox/part=kudos"), i), paths.checkpoint("kudos_posts"))]
 
 
 # -- final tables --------------------------------------------------------------------------------
@@ -194,19 +207,29 @@ def outbox_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # Facts above the seq that both logs have reached wait for a later call, unless ``complete`` says
 # that the logs have all they will get. That is the default only where no root is given.
 
+def _finish(streams: list[StreamingQuery]) -> None:
+    """Wait for streams to end. If one fails, the others stop too; a later call goes on with them."""
+    try:
+        for stream in streams:
+            stream.awaitTermination()
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def _advance(spark: SparkSession, folder: str, name: str, logs: tuple[str, ...], steps, config: RecognitionConfig,
              root: str | None, max_files: int | None, complete: bool | None) -> StreamPaths:
-    """Take in what has arrived and run the steps on it, release by release."""
+    """Take in what has arrived and run the steps on it, release by release. Each step starts
+    streams that may run at the same time."""
     paths = StreamPaths(root or work_folder(spark, name))
-    for log in logs:
-        arrivals.land_log(spark, folder, log, paths.root, config, max_files)
+    _finish([arrivals.land_log(spark, folder, log, paths.root, config, max_files) for log in logs])
     whole = root is None if complete is None else complete
     due = True
     while due:
         due = arrivals.release(spark, paths.root, logs, whole)
         # The last turn finishes what an interrupted call may have left.
         for step in steps:
-            step(paths)
+            _finish(step(paths))
     return paths
 
 
@@ -241,7 +264,7 @@ def stream_period_counts(spark: SparkSession, folder: str, config: RecognitionCo
 def stream_alerts(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
                   max_files: int | None = None, complete: bool | None = None) -> DataFrame:
     """Threshold DMs and milestone shoutouts, each in the outbox once."""
-    steps = [lambda p: run_settings(spark, p), lambda p: run_messages(spark, p, config), lambda p: run_users(spark, p, config),
+    steps = [lambda p: run_settings(spark, p) + run_messages(spark, p, config) + run_users(spark, p, config),
              lambda p: run_alerts(spark, p, config)]
     paths = _advance(spark, folder, "stream-alerts", (REACTIONS, COMMANDS), steps, config, root, max_files, complete)
     return outbox_table(spark, paths).select("kind", "ref", "ts", "target_type", "target_id")
@@ -257,6 +280,6 @@ def stream_kudos_announcements(spark: SparkSession, folder: str, config: Recogni
 def streaming_recognition(spark: SparkSession, folder: str, config: RecognitionConfig = DEFAULT, root: str | None = None,
                           max_files: int | None = None, complete: bool | None = None) -> DataFrame:
     """The whole service: both logs through settings, counters and crossings to the outbox."""
-    steps = [lambda p: run_settings(spark, p), lambda p: run_messages(spark, p, config), lambda p: run_users(spark, p, config),
-             lambda p: run_alerts(spark, p, config), lambda p: run_kudos_posts(spark, p)]
+    steps = [lambda p: run_settings(spark, p) + run_messages(spark, p, config) + run_users(spark, p, config) + run_kudos_posts(spark, p),
+             lambda p: run_alerts(spark, p, config)]
     return outbox_table(spark, _advance(spark, folder, "recognition", (REACTIONS, COMMANDS), steps, config, root, max_files, complete))

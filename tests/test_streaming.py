@@ -113,3 +113,19 @@ def test_state_of_all_keys_is_kept_in_few_buckets(spark, scratch, monkeypatch):
     _check(spark, root, outbox, reactions, commands)
     for name in ("messages", "users", "settings"):
         assert spark.read.format("statestore").load(f"{root}/checkpoints/{name}").count() <= 3
+
+
+def test_streams_keep_state_in_few_partitions(spark, scratch):
+    reactions, commands = make_logs(13, n_reactions=20, n_commands=20)
+    logs, root = f"{scratch}/logs", f"{scratch}/service"
+    _land(logs, "reaction_events", REACTIONS, reactions, 0)
+    _land(logs, "slash_commands", COMMANDS, commands, 0)
+    most = service.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 5))
+    try:
+        service.stream_users(spark, logs, root=root, complete=True)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.read.format("state-metadata").load(f"{root}/checkpoints/users").first().numPartitions == most
